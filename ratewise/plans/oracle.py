@@ -1,0 +1,5 @@
+"""Collected DuckDB statements of what the jobs return, keyed by job name."""
+
+
+def statements() -> dict[str, str]:
+    return {}
