@@ -24,6 +24,7 @@ lines, so no group is large.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,23 +80,51 @@ def _sheet_user_tables(ratings: DataFrame, sheet: DataFrame, base_users: DataFra
     return user_info, corrections
 
 
-def score_sheets(ratings: DataFrame, sheet: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
+@dataclass(frozen=True)
+class BaseStatistics:
+    """What ``score_sheets`` needs from the base ratings, computed once.
+
+    ``users``: ``user_id, n_ratings, rating_sum, user_mean``;
+    ``items``: ``item_id, base_n, base_dev_sum``.  Both are small next to
+    the ratings and can be persisted or written when many sheet batches are
+    scored against the same base.
+    """
+
+    users: DataFrame
+    items: DataFrame
+
+    def write(self, path: str) -> "BaseStatistics":
+        """Write both tables under ``path`` and return the stored copy."""
+        spark = self.users.sparkSession
+        self.users.write.parquet(f"{path}/users")
+        self.items.write.parquet(f"{path}/items")
+        return BaseStatistics(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
+
+
+def base_statistics(ratings: DataFrame, lo: float = LOW, hi: float = HIGH) -> BaseStatistics:
+    base = ratings.select("user_id", "item_id", "rating")
+    users = user_table(base)
+    return BaseStatistics(users, _base_items(base, users, lo, hi))
+
+
+def score_sheets(ratings: DataFrame, sheet: DataFrame, lo: float = LOW, hi: float = HIGH,
+                 base: BaseStatistics | None = None) -> DataFrame:
     """Baseline score of every distinct candidate of every sheet.
 
     ``ratings`` are the base ratings (``user_id, item_id, rating``), ``sheet``
     parsed sheet lines (``user_id, line_no, item_id, title, rating``).
     Returns ``user_id, item_id, title, score, n_ratings, max_n``: the item's
     count in ``R_u`` (0 when nobody rated it) and the largest count over all
-    items of ``R_u``.
+    items of ``R_u``.  ``base`` may pass precomputed base statistics.
     """
-    base = ratings.select("user_id", "item_id", "rating")
-    base_users = user_table(base)
-    base_items = _base_items(base, base_users, lo, hi)
+    ratings = ratings.select("user_id", "item_id", "rating")
+    base = base_statistics(ratings, lo, hi) if base is None else base
+    base_users, base_items = base.users, base.items
     n_total = base_users.select(F.sum("n_ratings")).scalar()
     sum_total = base_users.select(F.sum("rating_sum")).scalar()
     max_base_n = base_items.select(F.max("base_n")).scalar()
 
-    user_info, corrections = _sheet_user_tables(base, sheet, base_users, lo, hi)
+    user_info, corrections = _sheet_user_tables(ratings, sheet, base_users, lo, hi)
     own_max = (
         corrections.where(F.col("delta_n") > 0)
         .join(base_items.select("item_id", "base_n"), "item_id", "left")

@@ -178,3 +178,56 @@ def recommendation_report(spark: SparkSession, lines: DataFrame, sheets: DataFra
     ratings = ingested["ratings"].select("user_id", "item_id", "rating")
     lists = recommendation_lists(ratings, sheet, k).select("list", "rank", "item_id", "title", "score")
     return report_round_trip(spark, lists, f"{out_dir.rstrip('/')}/report", overwrite)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _complete_attempt(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> str | None:
+    """The first attempt folder under ``parent`` that holds ``marker`` (a finished write)."""
+    fs, root, jvm = _hadoop_fs(spark, parent)
+    if not fs.exists(root):
+        return None
+    for st in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
+            return st.getPath().toString()
+    return None
+
+
+def recommend_all_sheets(spark: SparkSession, ratings: DataFrame, sheets: DataFrame, out_dir: str,
+                         popular: bool = False, k: int = recommend.TOP_K, batches: int = 8) -> DataFrame:
+    """Top-k recommendations for every sheet user, written so that a restart resumes.
+
+    ``ratings`` are the base ratings; ``sheets`` the raw sheet lines.  The
+    base statistics are computed once and written to ``{out_dir}/base``.
+    Sheet users are divided into ``batches`` groups by a hash of the user
+    id; every group is scored and written to its own folder
+    ``{out_dir}/recommendations/batch=<b>/<attempt>``.  On a restart, groups
+    with a completed attempt are skipped, so finished users are not redone.
+    Returns ``user_id, rank, item_id, title, score`` read back from storage.
+    """
+    import uuid
+
+    out_dir = out_dir.rstrip("/")
+    stored = _complete_attempt(spark, f"{out_dir}/base", marker="items/_SUCCESS")
+    if stored is not None:
+        base = recommend.BaseStatistics(spark.read.parquet(f"{stored}/users"), spark.read.parquet(f"{stored}/items"))
+    else:
+        base = recommend.base_statistics(ratings).write(f"{out_dir}/base/attempt-{uuid.uuid4().hex[:8]}")
+    parsed = rs.read_sheet(sheets)
+    group = F.pmod(F.xxhash64(F.col("user_id")), F.lit(batches))
+    done = []
+    for b in range(batches):
+        batch_path = f"{out_dir}/recommendations/batch={b}"
+        attempt = _complete_attempt(spark, batch_path)
+        if attempt is None:
+            attempt = f"{batch_path}/attempt-{uuid.uuid4().hex[:8]}"
+            scores = recommend.score_sheets(ratings, parsed.where(group == b), base=base)
+            recs = recommend.recommend_popular(scores, k) if popular else recommend.recommend(scores, k)
+            recs.write.mode("errorifexists").parquet(attempt)
+        done.append(attempt)
+    schema = "user_id BIGINT, rank INT, item_id BIGINT, title STRING, score DOUBLE"
+    return spark.read.schema(schema).parquet(*done)
