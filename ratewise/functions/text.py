@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what a JVM String.trim() removes.  Spark's
 # trim() removes only spaces, so tabs and carriage returns need this pattern.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # An optionally signed run of digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_controls(c: Column) -> Column:

@@ -4,7 +4,7 @@ A blank rating marks an unrated item, a candidate to recommend.  The format
 has no quoting, and its historical reader relied on a split that drops
 trailing empty fields, so the rules are:
 
-* remove all trailing commas, split on commas, trim every field of
+* remove all trailing commas (at the very end of the line), split on commas, trim every field of
   characters up to U+0020;
 * exactly three fields: a rated line, the third field must be a number in
   [1, 5];
@@ -38,7 +38,7 @@ def parse_sheet_lines(sheets: DataFrame, lo: float = LOW, hi: float = HIGH) -> D
     candidates.
     """
     fields = F.transform(
-        F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1), strip_controls
+        F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",", -1), strip_controls
     )
     parsed = sheets.select(
         "user_id",
