@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what a JVM String.trim() removes.  Spark's
-# trim() removes only spaces, so tabs and carriage returns need this pattern.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# one-argument trim() removes only spaces, so the set is passed explicitly.
+EDGE_CONTROLS = "".join(chr(c) for c in range(0x21))
 
 # An optionally signed run of digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
@@ -17,8 +17,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_controls(c: Column) -> Column:
-    """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(c, _EDGE_CONTROLS, "")
+    """Remove leading and trailing characters up to U+0020 (no regular expression)."""
+    return F.trim(c, F.lit(EDGE_CONTROLS))
 
 
 def is_integer_text(c: Column) -> Column:

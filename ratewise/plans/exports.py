@@ -28,8 +28,13 @@ def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``T`` and ``E``: valid lines of the base and the test file."""
-    return rl.split_files(all_ratings(spark, data_dir))
+    """``T`` and ``E``: valid lines of the base and the test file.
+
+    Each side filters its file before parsing, so the filter reaches the
+    scan and every line is parsed once between the two.
+    """
+    lines = _lines(spark, data_dir)
+    return rl.read_ratings(lines, files=[rl.BASE_FILE]), rl.read_ratings(lines, files=[rl.TEST_FILE])
 
 
 # Parsing and validation

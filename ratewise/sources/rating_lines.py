@@ -1,11 +1,12 @@
 """Tab-separated rating exports: ``user<TAB>item<TAB>rating[<TAB>epoch seconds ...]``.
 
 The input is a DataFrame of raw lines (``line_id``, ``file``, ``line``), one
-row per line as the exports deliver them.  Parsing is one projection: a
+row per line as the exports deliver them.  Parsing is a few projections: a
 bounded ``split`` (fields after the fourth stay in one piece and are never
 looked at), an edge trim of characters up to U+0020, regex validation and
 ``try_cast``.  A line that is not a rating gets a ``reason`` instead of
 values; ``read_ratings`` keeps the good rows and ``quarantine`` the others.
+Everything runs inside whole-stage generated code, one pass per line.
 """
 
 from __future__ import annotations
@@ -31,73 +32,77 @@ _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
 
 
-def _field(fields: Column, i: int) -> Column:
-    return strip_controls(F.get(fields, i))
-
-
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Parse every line; valid lines get typed values, others a ``reason``.
 
     Returns ``line_id, file, line, user_id, item_id, rating, rated_at, reason``.
     ``rated_at`` is the fourth field read as whole epoch seconds (UTC) when it
     is an integer, else null; it never makes a line invalid.
+
+    The steps are separate projections (split, trim, cast) so that each
+    expression is computed once per line; Catalyst keeps them apart because
+    it does not inline a costly expression into several consumers.
     """
-    fields = F.split(F.col("line"), "\t", 5)
-    user_txt, item_txt, rating_txt, ts_txt = (_field(fields, i) for i in range(4))
-    user_id = F.when(is_integer_text(user_txt), user_txt.try_cast("bigint"))
-    item_id = F.when(is_integer_text(item_txt), item_txt.try_cast("bigint"))
-    rating = F.when(is_decimal_text(rating_txt), rating_txt.try_cast("double"))
-    seconds = F.when(is_integer_text(ts_txt), ts_txt.try_cast("bigint"))
-    rated_at = F.when(
-        seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)
+    split = lines.select("line_id", "file", "line", F.split(F.col("line"), "\t", 5).alias("_f"))
+    fields = split.select(
+        "line_id", "file", "line", F.size("_f").alias("_n"),
+        *[strip_controls(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(4)],
     )
-    parsed = lines.select(
-        "line_id",
-        "file",
-        "line",
-        user_id.alias("user_id"),
-        item_id.alias("item_id"),
-        rating.alias("rating"),
-        rated_at.alias("rated_at"),
-        F.size(fields).alias("_n_fields"),
+    seconds = F.when(is_integer_text(F.col("_t3")), F.col("_t3").try_cast("bigint"))
+    typed = fields.select(
+        "line_id", "file", "line", "_n", "_t0",
+        F.when(is_integer_text(F.col("_t0")), F.col("_t0").try_cast("bigint")).alias("user_id"),
+        F.when(is_integer_text(F.col("_t1")), F.col("_t1").try_cast("bigint")).alias("item_id"),
+        F.when(is_decimal_text(F.col("_t2")), F.col("_t2").try_cast("double")).alias("rating"),
+        F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)).alias(
+            "rated_at"
+        ),
     )
     reason = (
-        F.when(strip_controls(F.col("line")) == "", F.lit(REASON_EMPTY))
-        .when(F.col("_n_fields") < 3, F.lit(REASON_FIELDS))
+        F.when((F.col("_n") == 1) & (F.col("_t0") == ""), F.lit(REASON_EMPTY))
+        .when(F.col("_n") < 3, F.lit(REASON_FIELDS))
         .when(F.col("user_id").isNull(), F.lit(REASON_USER))
         .when(F.col("item_id").isNull(), F.lit(REASON_ITEM))
         .when(F.col("rating").isNull(), F.lit(REASON_RATING))
     )
-    return parsed.withColumn("reason", reason).drop("_n_fields")
-
-
-def _fail_on_reason(parsed: DataFrame) -> DataFrame:
-    """Filter that raises on the first rejected line, so every line is checked."""
-    message = F.concat(
-        F.lit("invalid rating line "),
-        F.col("line_id").cast("string"),
-        F.lit(" in file "),
-        F.coalesce(F.col("file"), F.lit("?")),
-        F.lit(": "),
-        F.col("reason"),
-    )
-    return parsed.where(
-        F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return typed.select(
+        "line_id", "file", "line", "user_id", "item_id", "rating", "rated_at", reason.alias("reason")
     )
 
 
-def read_ratings(lines: DataFrame, strict: bool = False, keep_time: bool = False) -> DataFrame:
+_RATING_ROW = "struct<line_id:bigint,file:string,user_id:bigint,item_id:bigint,rating:double,rated_at:timestamp>"
+
+
+def read_ratings(lines: DataFrame, strict: bool = False, keep_time: bool = False,
+                 files: list[str] | None = None) -> DataFrame:
     """Valid rating lines as ``line_id, file, user_id, item_id, rating``.
 
     Invalid lines are dropped, or fail the job when ``strict``.  Repeated lines
     give one row each.  With ``keep_time`` the ``rated_at`` column is kept.
+    ``files`` restricts the lines to some export files before parsing (the
+    filter reaches the Parquet scan).
+
+    Valid rows are emitted by a generator (``inline`` of a zero- or one-row
+    array) rather than a filter, so no predicate is pushed back into the
+    parsing projections to evaluate them a second time.
     """
+    if files is not None:
+        lines = lines.where(F.col("file").isin(list(files)))
     parsed = parse_rating_lines(lines)
-    parsed = _fail_on_reason(parsed) if strict else parsed.where(F.col("reason").isNull())
+    row = F.struct("line_id", "file", "user_id", "item_id", "rating", "rated_at")
+    if strict:
+        message = F.concat(
+            F.lit("invalid rating line "), F.col("line_id").cast("string"), F.lit(" in file "),
+            F.coalesce(F.col("file"), F.lit("?")), F.lit(": "), F.col("reason"),
+        )
+        otherwise = F.when(F.raise_error(message).isNull(), F.array().cast(f"array<{_RATING_ROW}>"))
+    else:
+        otherwise = F.array().cast(f"array<{_RATING_ROW}>")
+    rows = parsed.select(F.inline(F.when(F.col("reason").isNull(), F.array(row)).otherwise(otherwise)))
     cols = ["line_id", "file", "user_id", "item_id", "rating"]
     if keep_time:
         cols.append("rated_at")
-    return parsed.select(*cols)
+    return rows.select(*cols)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -35,38 +35,24 @@ def parse_sheet_lines(sheets: DataFrame, lo: float = LOW, hi: float = HIGH) -> D
 
     Returns ``user_id, line_no, line, item_id, title, rating, rated, reason``;
     ``reason`` is null for an accepted line, ``rated`` tells rated lines from
-    candidates.
+    candidates.  Split, trim and cast are separate projections so each is
+    computed once per line.
     """
-    fields = F.transform(
-        F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",", -1), strip_controls
+    split = sheets.select(
+        "user_id", "line_no", "line",
+        F.split(F.regexp_replace(F.col("line"), r",+\z", ""), ",", -1).alias("_f"),
     )
-    parsed = sheets.select(
-        "user_id",
-        "line_no",
-        "line",
-        fields.alias("_f"),
-    ).select(
-        "user_id",
-        "line_no",
-        "line",
+    fields = split.select(
+        "user_id", "line_no", "line",
         (F.size("_f") == 3).alias("rated"),
-        F.get(F.col("_f"), 0).alias("_item"),
-        F.get(F.col("_f"), 1).alias("title"),
-        F.get(F.col("_f"), 2).alias("_third"),
+        *[strip_controls(F.get(F.col("_f"), i)).alias(n) for i, n in enumerate(("_item", "title", "_third"))],
     )
-    item_id = F.when(is_integer_text(F.col("_item")), F.col("_item").try_cast("bigint"))
-    value = F.when(
-        F.col("rated") & is_decimal_text(F.col("_third")), F.col("_third").try_cast("double")
-    )
-    parsed = parsed.select(
-        "user_id",
-        "line_no",
-        "line",
-        item_id.alias("item_id"),
-        "title",
-        value.alias("rating"),
-        "rated",
-        "_third",
+    typed = fields.select(
+        "user_id", "line_no", "line", "rated", "title", "_third",
+        F.when(is_integer_text(F.col("_item")), F.col("_item").try_cast("bigint")).alias("item_id"),
+        F.when(F.col("rated") & is_decimal_text(F.col("_third")), F.col("_third").try_cast("double")).alias(
+            "rating"
+        ),
     )
     reason = (
         F.when(F.col("item_id").isNull(), F.lit(REASON_ITEM))
@@ -77,33 +63,32 @@ def parse_sheet_lines(sheets: DataFrame, lo: float = LOW, hi: float = HIGH) -> D
             F.lit(REASON_RANGE),
         )
     )
-    return parsed.withColumn("reason", reason).drop("_third")
+    return typed.select("user_id", "line_no", "line", "item_id", "title", "rating", "rated", reason.alias("reason"))
+
+
+_SHEET_ROW = "struct<user_id:bigint,line_no:int,item_id:bigint,title:string,rating:double>"
 
 
 def read_sheet(sheets: DataFrame, strict: bool = False) -> DataFrame:
     """Accepted sheet lines as ``user_id, line_no, item_id, title, rating``.
 
     ``rating`` is null for a candidate line.  Rejected lines give no row, or
-    fail the job when ``strict``.  Repeated lines are kept.
+    fail the job when ``strict``.  Repeated lines are kept.  Accepted rows
+    come out of a generator rather than a filter, so the parsing projections
+    are evaluated once.
     """
     parsed = parse_sheet_lines(sheets)
+    empty = F.array().cast(f"array<{_SHEET_ROW}>")
     if strict:
         message = F.concat(
-            F.lit("invalid sheet line "),
-            F.col("line_no").cast("string"),
-            F.lit(" of user "),
-            F.col("user_id").cast("string"),
-            F.lit(": "),
-            F.col("reason"),
-        )
-        parsed = parsed.where(
-            F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-                F.raise_error(message).cast("boolean")
-            )
+            F.lit("invalid sheet line "), F.col("line_no").cast("string"), F.lit(" of user "),
+            F.col("user_id").cast("string"), F.lit(": "), F.col("reason"),
         )
+        otherwise = F.when(F.raise_error(message).isNull(), empty)
     else:
-        parsed = parsed.where(F.col("reason").isNull())
-    return parsed.select("user_id", "line_no", "item_id", "title", "rating")
+        otherwise = empty
+    row = F.struct("user_id", "line_no", "item_id", "title", "rating")
+    return parsed.select(F.inline(F.when(F.col("reason").isNull(), F.array(row)).otherwise(otherwise)))
 
 
 def sheet_quarantine(sheets: DataFrame) -> DataFrame:
