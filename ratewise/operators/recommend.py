@@ -120,8 +120,10 @@ def score_sheets(ratings: DataFrame, sheet: DataFrame, lo: float = LOW, hi: floa
     ratings = ratings.select("user_id", "item_id", "rating")
     base = base_statistics(ratings, lo, hi) if base is None else base
     base_users, base_items = base.users, base.items
-    n_total = base_users.select(F.sum("n_ratings")).scalar()
-    sum_total = base_users.select(F.sum("rating_sum")).scalar()
+    totals = base_users.select(
+        F.struct(F.sum("n_ratings").alias("n"), F.sum("rating_sum").alias("s")).alias("t")
+    ).scalar()
+    n_total, sum_total = totals["n"], totals["s"]
     max_base_n = base_items.select(F.max("base_n")).scalar()
 
     user_info, corrections = _sheet_user_tables(ratings, sheet, base_users, lo, hi)

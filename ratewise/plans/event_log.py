@@ -133,7 +133,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def recommend_all_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         batches: int = 8) -> DataFrame:
+                         batches: int | None = None) -> DataFrame:
     from ratewise.plans.jobs import recommend_all_sheets as run
 
     out_dir = out_dir or work_dir(spark, "recommend_all_sheets")
@@ -142,7 +142,7 @@ def recommend_all_sheets(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def recommend_popular_all_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                 batches: int = 8) -> DataFrame:
+                                 batches: int | None = None) -> DataFrame:
     from ratewise.plans.jobs import recommend_all_sheets as run
 
     out_dir = out_dir or work_dir(spark, "recommend_popular_all_sheets")

@@ -36,14 +36,18 @@ STATISTICS_COLUMNS = [
 ]
 
 
-def _write_split(parsed: DataFrame, path: str) -> None:
-    parsed.withColumn("accepted", F.col("reason").isNull()).write.mode("overwrite").partitionBy(
-        "accepted"
-    ).parquet(path)
+def _write_split(parsed: DataFrame, path: str):
+    """Write parsed lines partitioned by ``accepted``; returns the schema to read them back with."""
+    table = parsed.withColumn("accepted", F.col("reason").isNull())
+    table.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    return table.schema
 
 
-def _read_split(spark: SparkSession, path: str, accepted: bool) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("accepted") == F.lit(accepted)).drop("accepted")
+def _read_split(spark: SparkSession, path: str, schema, accepted: bool | None = None) -> DataFrame:
+    df = spark.read.schema(schema).parquet(path)
+    if accepted is None:
+        return df
+    return df.where(F.col("accepted") == F.lit(accepted)).drop("accepted")
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
@@ -55,13 +59,13 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[
     ``counts`` (``file, n_valid, n_rejected``), all read back from storage.
     """
     path = f"{out_dir.rstrip('/')}/lines"
-    _write_split(rl.parse_rating_lines(lines), path)
-    ratings = _read_split(spark, path, True).select(
+    schema = _write_split(rl.parse_rating_lines(lines), path)
+    ratings = _read_split(spark, path, schema, True).select(
         "line_id", "file", "user_id", "item_id", "rating", "rated_at"
     )
-    quarantine = _read_split(spark, path, False).select("line_id", "file", "line", "reason")
+    quarantine = _read_split(spark, path, schema, False).select("line_id", "file", "line", "reason")
     counts = (
-        spark.read.parquet(path)
+        _read_split(spark, path, schema)
         .groupBy("file")
         .agg(
             F.count_if(F.col("accepted")).alias("n_valid"),
@@ -74,9 +78,9 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[
 def ingest_sheets(spark: SparkSession, sheets: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Parse all rating sheets once; write typed sheet rows and the quarantine."""
     path = f"{out_dir.rstrip('/')}/sheets"
-    _write_split(rs.parse_sheet_lines(sheets), path)
-    rows = _read_split(spark, path, True).select("user_id", "line_no", "item_id", "title", "rating")
-    quarantine = _read_split(spark, path, False).select("user_id", "line_no", "line", "reason")
+    schema = _write_split(rs.parse_sheet_lines(sheets), path)
+    rows = _read_split(spark, path, schema, True).select("user_id", "line_no", "item_id", "title", "rating")
+    quarantine = _read_split(spark, path, schema, False).select("user_id", "line_no", "line", "reason")
     return {"sheets": rows, "quarantine": quarantine}
 
 
@@ -197,14 +201,20 @@ def _complete_attempt(spark: SparkSession, parent: str, marker: str = "_SUCCESS"
     return None
 
 
+# Sheet users scored per resumable batch; a restart redoes at most one batch.
+USERS_PER_BATCH = 20_000
+
+
 def recommend_all_sheets(spark: SparkSession, ratings: DataFrame, sheets: DataFrame, out_dir: str,
-                         popular: bool = False, k: int = recommend.TOP_K, batches: int = 8) -> DataFrame:
+                         popular: bool = False, k: int = recommend.TOP_K, batches: int | None = None,
+                         users_per_batch: int = USERS_PER_BATCH) -> DataFrame:
     """Top-k recommendations for every sheet user, written so that a restart resumes.
 
     ``ratings`` are the base ratings; ``sheets`` the raw sheet lines.  The
     base statistics are computed once and written to ``{out_dir}/base``.
     Sheet users are divided into ``batches`` groups by a hash of the user
-    id; every group is scored and written to its own folder
+    id (by default enough groups for ``users_per_batch`` users each, from one
+    count of the sheet users); every group is scored and written to its own folder
     ``{out_dir}/recommendations/batch=<b>/<attempt>``.  On a restart, groups
     with a completed attempt are skipped, so finished users are not redone.
     Returns ``user_id, rank, item_id, title, score`` read back from storage.
@@ -218,6 +228,9 @@ def recommend_all_sheets(spark: SparkSession, ratings: DataFrame, sheets: DataFr
     else:
         base = recommend.base_statistics(ratings).write(f"{out_dir}/base/attempt-{uuid.uuid4().hex[:8]}")
     parsed = rs.read_sheet(sheets)
+    if batches is None:
+        n_users = sheets.select(F.approx_count_distinct("user_id")).first()[0] or 0
+        batches = max(1, -(-int(n_users) // users_per_batch))
     group = F.pmod(F.xxhash64(F.col("user_id")), F.lit(batches))
     done = []
     for b in range(batches):

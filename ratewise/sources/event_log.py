@@ -46,7 +46,11 @@ def current_ratings(ratings: DataFrame, lo: float = LOW, hi: float = HIGH) -> Da
     deletions here); then per (user, item) the latest event wins.  Exact
     copies and resent events count once; unknown items are kept.
     """
-    good = ratings.where(usable(lo=lo, hi=hi)).select(
+    # The key filter states what the log promises (keys are never null); being
+    # explicit makes every use of this table plan identically, so Spark reuses
+    # one shuffle for all of them instead of inferring different filters.
+    keyed = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+    good = ratings.where(usable(lo=lo, hi=hi) & keyed).select(
         "user_id", "item_id", "rating", "rated_at", "received_at", "source"
     )
     return latest_per_pair(good, ["source"]).select(
