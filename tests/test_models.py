@@ -85,6 +85,52 @@ def test_item_similarity_top_k_matches_brute_force(spark, rows):
         assert r.similarity == pytest.approx(s, abs=1e-12)
 
 
+@pytest.mark.parametrize("blocks,chunks", [(1, 1), (3, 1), (4, 3)])
+def test_item_similarities_same_for_every_tile_layout(spark, blocks, chunks):
+    # a user who rated every item, so one user's pairs span every tile of its chunk
+    rows = make_ratings(seed=11) + [(950, i, float(1 + i % 5)) for i in range(25)]
+    sims, _, _ = brute_similarities(rows)
+    z_rows = similarity.deviation_rows(ratings_df(spark, rows))
+    layout = similarity.TileLayout(blocks, chunks)
+    got = {(r.item_id, r.neighbor_id): (r.similarity, r.n_common)
+           for r in similarity.item_similarities(z_rows, layout).collect()}
+    assert set(got) == set(sims)
+    for key, (s, n) in sims.items():
+        assert got[key][1] == n
+        assert got[key][0] == pytest.approx(s, abs=1e-12)
+
+
+@pytest.mark.parametrize("blocks,chunks", [(1, 1), (3, 1), (5, 1), (4, 3)])
+def test_top_neighbours_same_for_every_tile_layout(spark, blocks, chunks):
+    rows = make_ratings(seed=5, users=60, items=30) + [(950, i, float(1 + i % 5)) for i in range(30)]
+    # repeated ratings make exact similarity ties, which go to the smaller neighbour id
+    rows += [(960, 7, 5.0), (960, 8, 5.0), (960, 9, 1.0), (961, 7, 5.0), (961, 8, 5.0), (961, 9, 1.0)]
+    sims, _, _ = brute_similarities(rows)
+    z_rows = similarity.deviation_rows(ratings_df(spark, rows))
+    layout = similarity.TileLayout(blocks, chunks)
+    got = similarity.top_neighbours(similarity.item_similarities(z_rows, layout, keep=3), 3).collect()
+    expected = {}
+    for i in {a for a, _ in sims}:
+        cand = sorted(((j, s) for (a, j), s in sims.items() if a == i), key=lambda t: (-round(t[1][0], 9), t[0]))
+        for rank, (j, (s, n)) in enumerate(cand[:3], start=1):
+            expected[(i, rank)] = (j, s, n)
+    assert len(got) == len(expected)
+    for r in got:
+        j, s, n = expected[(r.item_id, r.rank)]
+        assert (r.neighbor_id, r.n_common) == (j, n)
+        assert r.similarity == pytest.approx(s, abs=1e-12)
+
+
+def test_tile_layout_respects_bounds():
+    small = similarity.tile_layout(n_rows=1000, n_items=50, hottest_item_rows=100, parallelism=8)
+    assert small.chunks == 1 and small.tiles_per_chunk >= 16
+    big = similarity.tile_layout(n_rows=10**9, n_items=200_000, hottest_item_rows=10**8, parallelism=8,
+                                 tile_rows=10**6, tile_cells=1 << 20)
+    items_per_block = 200_000 / big.blocks
+    assert items_per_block * items_per_block <= 1 << 20
+    assert 2 * (10**9 / big.blocks + 10**8) / big.chunks <= 10**6
+
+
 def test_knn_predictions_match_brute_force(spark, rows):
     train_rows = rows[: len(rows) * 3 // 4]
     test_rows = [(u, i, r) for u, i, r in rows[len(rows) * 3 // 4:]] + [(777, 1, 3.0), (1, 999, 2.0)]
