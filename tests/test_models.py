@@ -218,6 +218,36 @@ def test_chronological_split(spark):
     assert got[(2, 1)] == "train"
 
 
+def test_chronological_split_hot_user_spans_partitions(spark):
+    from datetime import datetime, timedelta
+
+    rnd = random.Random(8)
+    t0 = datetime(2025, 1, 1)
+    # user 7 holds most rows; equal rating times are ordered by item id
+    data = [(7, i, float(rnd.randint(1, 5)), t0 + timedelta(hours=rnd.randint(0, 400))) for i in range(3000)]
+    data += [(u, i, 3.0, t0 + timedelta(hours=rnd.randint(0, 50))) for u in range(1, 40) for i in range(u % 6 + 1)]
+    data += [(99, 1, 5.0, None), (99, 2, 4.0, t0)]
+    df = spark.createDataFrame(data, "user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        positioned = splits.user_positions(df.repartition(8))
+        assert positioned.where("user_id = 7").select("_part").distinct().count() > 1
+        got = {(r.user_id, r.item_id): r.split for r in splits.chronological_split(df.repartition(8)).collect()}
+    finally:
+        spark.conf.set(key, before)
+    pdf = pd.DataFrame(data, columns=["u", "i", "r", "t"])
+    pdf["t0"] = pdf.t.isna()
+    expected = {}
+    for u, g in pdf.groupby("u"):
+        g = g.assign(tk=g.t.fillna(pd.Timestamp.min)).sort_values(["tk", "i"], kind="stable")
+        cut = math.ceil(0.8 * len(g))
+        for pos, i in enumerate(g.i, start=1):
+            expected[(u, i)] = "test" if pos > cut else "train"
+    assert got == expected
+
+
 def test_training_folds_expand_four_times(spark, rows):
     df = ratings_df(spark, rows)
     expanded = splits.training_folds(df)
