@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.baseline import (
@@ -146,3 +146,44 @@ def check_alignment(train: DataFrame, test: DataFrame, enforce: bool = False,
             )
         )
     return result
+
+
+def activity_band(n_ratings: Column) -> Column:
+    """Lower end of the doubling band ``[2^k, 2^(k+1))`` that holds ``n_ratings``; 0 when there are none.
+
+    The band is read from the bit length of the count (``bin``), which is
+    exact, unlike a floating-point logarithm.
+    """
+    bits = F.length(F.bin(n_ratings))
+    return F.when(n_ratings.isNull() | (n_ratings <= 0), F.lit(0).cast("bigint")).otherwise(
+        # powers of two are exact in a double
+        F.pow(F.lit(2.0), bits - F.lit(1)).cast("bigint")
+    )
+
+
+def mae_by_user_activity(train: DataFrame, test: DataFrame,
+                         methods: Sequence[str] = ("constant",) + METHODS + ("baseline_neutral",)) -> DataFrame:
+    """``method, band_min, band_max, n_users, n_test, mae`` per band of the test user's training ratings.
+
+    A user with ``n`` training ratings falls in the doubling band
+    ``[band_min, band_max]`` (1, 2-3, 4-7, ...), a user without any in band
+    ``[0, 0]``.  It shows where each predictor gains: per-user means help only
+    once users have some history, and the baseline should gain most for
+    active users.  The band is one grouping key of a single aggregation.
+    """
+    model = fit(train)
+    counts = model.users.select("user_id", F.col("n_ratings").alias("_user_ratings"))
+    scored = scored_methods(test, model, methods).join(counts, "user_id", "left").withColumn(
+        "band_min", activity_band(F.col("_user_ratings"))
+    )
+    wide = scored.groupBy("band_min").agg(
+        F.countDistinct("user_id").alias("n_users"),
+        F.count(F.lit(1)).alias("n_test"),
+        *[F.avg(F.abs(F.col("rating") - F.col(f"p_{m}"))).alias(m) for m in methods],
+    )
+    band_max = F.when(F.col("band_min") == 0, F.lit(0).cast("bigint")).otherwise(
+        F.col("band_min") * F.lit(2) - F.lit(1)
+    )
+    return wide.unpivot(["band_min", "n_users", "n_test"], list(methods), "method", "mae").select(
+        "method", "band_min", band_max.alias("band_max"), "n_users", "n_test", "mae"
+    )

@@ -175,6 +175,12 @@ def mae_by_cold_start_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.mae_by_cold_start_case(train, test.select("user_id", "item_id", "rating"))
 
 
+def mae_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE of each predictor by doubling band of the test user's training-rating count."""
+    train, test = train_test(spark, data_dir)
+    return evaluation.mae_by_user_activity(train, test.select("user_id", "item_id", "rating"))
+
+
 def prediction_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_test(spark, data_dir)
     return evaluation.prediction_checksum(train, test.select("user_id", "item_id"))

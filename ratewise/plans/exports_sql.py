@@ -169,6 +169,25 @@ FROM (
 ) GROUP BY method, "case"
 """
 
+# Band lower ends are the largest power of two not above the user's training count.
+MAE_BY_USER_ACTIVITY_SQL = "WITH " + BASELINE_FEATURES + """,
+uc AS (SELECT user_id, count(*) AS n FROM t GROUP BY user_id),
+banded AS (
+  SELECT s.*, CASE WHEN uc.n IS NULL THEN 0 ELSE CAST(1 AS BIGINT) << (length(bin(uc.n)) - 1) END AS band_min
+  FROM scored s LEFT JOIN uc USING (user_id)
+)
+SELECT method, band_min, CASE WHEN band_min = 0 THEN 0 ELSE 2 * band_min - 1 END AS band_max,
+       count(DISTINCT user_id) AS n_users, count(*) AS n_test, avg(abs(rating - p)) AS mae
+FROM (
+  SELECT user_id, rating, band_min, 'constant' AS method, p_constant AS p FROM banded
+  UNION ALL SELECT user_id, rating, band_min, 'global', p_global FROM banded
+  UNION ALL SELECT user_id, rating, band_min, 'per_user', p_per_user FROM banded
+  UNION ALL SELECT user_id, rating, band_min, 'per_item', p_per_item FROM banded
+  UNION ALL SELECT user_id, rating, band_min, 'baseline', p_baseline FROM banded
+  UNION ALL SELECT user_id, rating, band_min, 'baseline_neutral', p_baseline_neutral FROM banded
+) GROUP BY method, band_min
+"""
+
 PREDICTION_CHECKSUM_SQL = "WITH " + BASELINE_FEATURES + """
 SELECT method, count(*) AS n_predictions, sum(p) AS prediction_sum
 FROM (

@@ -254,3 +254,10 @@ def test_training_folds_expand_four_times(spark, rows):
     assert expanded.count() == 4 * df.count()
     own = expanded.withColumn("own", splits.fold_of()).where("own = fold").count()
     assert own == 0
+
+
+def test_activity_band_edges(spark):
+    values = [None, 0, 1, 2, 3, 4, 7, 8, 1023, 1024, 2**40 - 1, 2**40]
+    df = spark.createDataFrame([(v,) for v in values], "n BIGINT")
+    got = [r.b for r in df.select(evaluation.activity_band(F.col("n")).alias("b")).collect()]
+    assert got == [0, 0, 1, 2, 2, 4, 4, 8, 512, 1024, 2**39, 2**40]
