@@ -64,6 +64,11 @@ def candidate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.candidate_titles(read_sheet(spark, data_dir))
 
 
+def sheet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sheet user, counts of accepted rated, accepted candidate and rejected lines by reason."""
+    return rs.sheet_quality(_sheets(spark, data_dir))
+
+
 def ingest_rating_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed sheet rows of every user, written with the quarantine of rejected lines."""
     from ratewise.config import work_dir

@@ -25,6 +25,31 @@ sheet_fields AS (
                        AND TRY_CAST(third AS DOUBLE) BETWEEN 1 AND 5))
 )"""
 
+SHEET_QUALITY_REPORT_SQL = "WITH " + SHEET_LINES + r""",
+classed AS (
+  SELECT user_id, rated,
+         CASE WHEN NOT coalesce(regexp_full_match(item_txt, '[+-]?[0-9]+') AND TRY_CAST(item_txt AS BIGINT) IS NOT NULL,
+                                false)
+                THEN 'item'
+              WHEN rated AND third = '' THEN 'blank'
+              WHEN rated AND NOT coalesce(
+                     regexp_full_match(third, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                     AND TRY_CAST(third AS DOUBLE) IS NOT NULL, false)
+                THEN 'number'
+              WHEN rated AND NOT TRY_CAST(third AS DOUBLE) BETWEEN 1 AND 5 THEN 'range'
+         END AS reason
+  FROM sheet_checked
+)
+SELECT user_id, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason IS NULL AND rated) AS n_rated,
+       count(*) FILTER (WHERE reason IS NULL AND NOT rated) AS n_candidates,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected,
+       count(*) FILTER (WHERE reason = 'item') AS rejected_item_id,
+       count(*) FILTER (WHERE reason = 'blank') AS rejected_blank_rating,
+       count(*) FILTER (WHERE reason = 'number') AS rejected_not_a_number,
+       count(*) FILTER (WHERE reason = 'range') AS rejected_out_of_range
+FROM classed GROUP BY user_id"""
+
 READ_SHEET_SQL = "WITH " + SHEET_LINES + "\nSELECT user_id, line_no, item_id, title, rating FROM sheet"
 
 SHEET_RATINGS_SQL = "WITH " + SHEET_LINES + "\nSELECT user_id, item_id, rating FROM sheet WHERE rating IS NOT NULL"

@@ -66,6 +66,34 @@ def parse_sheet_lines(sheets: DataFrame, lo: float = LOW, hi: float = HIGH) -> D
     return typed.select("user_id", "line_no", "line", "item_id", "title", "rating", "rated", reason.alias("reason"))
 
 
+# Report columns counting each rejection reason.
+REASON_COLUMNS = (
+    ("rejected_item_id", REASON_ITEM),
+    ("rejected_blank_rating", REASON_BLANK),
+    ("rejected_not_a_number", REASON_RATING),
+    ("rejected_out_of_range", REASON_RANGE),
+)
+
+
+def sheet_quality(sheets: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
+    """Per sheet user: lines, accepted rated lines, accepted candidates, rejected lines and each reason.
+
+    ``user_id, n_lines, n_rated, n_candidates, n_rejected`` and one count per
+    rejection reason.  It tells which sheets a reader filled in badly (blank
+    or non-numeric ratings) and which ones the sheet format itself broke
+    (titles with commas shift the fields).  One aggregation by user.
+    """
+    parsed = parse_sheet_lines(sheets, lo, hi)
+    ok = F.col("reason").isNull()
+    return parsed.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(ok & F.col("rated")).alias("n_rated"),
+        F.count_if(ok & ~F.col("rated")).alias("n_candidates"),
+        F.count_if(~ok).alias("n_rejected"),
+        *[F.count_if(F.col("reason") == F.lit(reason)).alias(name) for name, reason in REASON_COLUMNS],
+    )
+
+
 _SHEET_ROW = "struct<user_id:bigint,line_no:int,item_id:bigint,title:string,rating:double>"
 
 

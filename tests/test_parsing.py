@@ -111,3 +111,23 @@ def test_sheet_views(spark):
     assert sorted(tuple(r) for r in rs.sheet_candidates(sheet).collect()) == [(7, 1), (7, 3), (7, 3)]
     first = {r.item_id: r.title for r in rs.distinct_candidates(sheet).collect()}
     assert first == {1: "A", 3: "C"}
+
+
+def test_sheet_quality_counts_every_kind_of_line(spark):
+    lines = [
+        "1,A,4",                # rated
+        "2,B,",                 # candidate (trailing comma dropped)
+        "3,Name, The (1990),",  # comma in title: three fields, rating "The"
+        "4,Name, The (1990),4",  # four fields: candidate titled "Name"
+        "5,C, ",                # blank rating after trimming
+        "6,D,9",                # out of range
+        "x7,E,3",               # bad item id
+        "",                     # empty line: bad item id
+    ]
+    df = sheet_df(spark, lines).unionByName(sheet_df(spark, ["1,A,5"], user=8))
+    got = {r.user_id: r.asDict() for r in rs.sheet_quality(df).collect()}
+    assert got[7] == {
+        "user_id": 7, "n_lines": 8, "n_rated": 1, "n_candidates": 2, "n_rejected": 5,
+        "rejected_item_id": 2, "rejected_blank_rating": 1, "rejected_not_a_number": 1, "rejected_out_of_range": 1,
+    }
+    assert got[8]["n_rated"] == 1 and got[8]["n_rejected"] == 0
