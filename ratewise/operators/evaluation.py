@@ -187,3 +187,27 @@ def mae_by_user_activity(train: DataFrame, test: DataFrame,
     return wide.unpivot(["band_min", "n_users", "n_test"], list(methods), "method", "mae").select(
         "method", "band_min", band_max.alias("band_max"), "n_users", "n_test", "mae"
     )
+
+
+def item_cold_start_report(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``item_id, n_train, n_test, mae_baseline, mae_baseline_neutral`` per item with test rows.
+
+    ``n_train`` is 0 for an item without training ratings.  For those items
+    the two baseline rules differ (global mean vs zero as the deviation), so
+    the report shows which unseen items the default rule mispredicts; for
+    seen items both columns agree.  Test rows are aggregated per item before
+    the training counts are joined.
+    """
+    model = fit(train)
+    scored = scored_methods(test, model, ("baseline", "baseline_neutral"))
+    per_item = scored.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.abs(F.col("rating") - F.col("p_baseline"))).alias("mae_baseline"),
+        F.avg(F.abs(F.col("rating") - F.col("p_baseline_neutral"))).alias("mae_baseline_neutral"),
+    )
+    trained = model.items.select("item_id", F.col("n_ratings").alias("n_train"))
+    return per_item.join(trained, "item_id", "left").select(
+        "item_id",
+        F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
+        "n_test", "mae_baseline", "mae_baseline_neutral",
+    )

@@ -181,6 +181,12 @@ def mae_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.mae_by_user_activity(train, test.select("user_id", "item_id", "rating"))
 
 
+def item_cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test item: training count and baseline MAE under both cold-item rules."""
+    train, test = train_test(spark, data_dir)
+    return evaluation.item_cold_start_report(train, test.select("user_id", "item_id", "rating"))
+
+
 def prediction_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_test(spark, data_dir)
     return evaluation.prediction_checksum(train, test.select("user_id", "item_id"))

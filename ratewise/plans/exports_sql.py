@@ -188,6 +188,13 @@ FROM (
 ) GROUP BY method, band_min
 """
 
+ITEM_COLD_START_REPORT_SQL = "WITH " + BASELINE_FEATURES + """
+SELECT s.item_id, coalesce(im.n_ratings, 0) AS n_train, count(*) AS n_test,
+       avg(abs(s.rating - s.p_baseline)) AS mae_baseline,
+       avg(abs(s.rating - s.p_baseline_neutral)) AS mae_baseline_neutral
+FROM scored s LEFT JOIN im USING (item_id)
+GROUP BY s.item_id, im.n_ratings"""
+
 PREDICTION_CHECKSUM_SQL = "WITH " + BASELINE_FEATURES + """
 SELECT method, count(*) AS n_predictions, sum(p) AS prediction_sum
 FROM (

@@ -271,3 +271,17 @@ def test_activity_band_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "n BIGINT")
     got = [r.b for r in df.select(evaluation.activity_band(F.col("n")).alias("b")).collect()]
     assert got == [0, 0, 1, 2, 2, 4, 4, 8, 512, 1024, 2**39, 2**40]
+
+
+def test_item_cold_start_report_rules_differ_only_on_unseen_items(spark):
+    train = ratings_df(spark, [(1, 10, 4.0), (1, 11, 2.0), (2, 10, 5.0)])
+    test = ratings_df(spark, [(1, 12, 3.0), (2, 11, 4.0), (3, 12, 1.0)])
+    got = {r.item_id: r for r in evaluation.item_cold_start_report(train, test).collect()}
+    assert got[11].n_train == 1 and got[11].mae_baseline == got[11].mae_baseline_neutral
+    assert got[12].n_train == 0 and got[12].n_test == 2
+    g = 11 / 3
+    # user 1 (mean 3) and unseen user 3 (mean g); item 12 unseen: deviation g or 0
+    rule_global = [3 + g * 2, g + g * (5 - g)]
+    rule_neutral = [3.0, g]
+    assert got[12].mae_baseline == pytest.approx((abs(3 - rule_global[0]) + abs(1 - rule_global[1])) / 2)
+    assert got[12].mae_baseline_neutral == pytest.approx((abs(3 - rule_neutral[0]) + abs(1 - rule_neutral[1])) / 2)
