@@ -161,34 +161,53 @@ def activity_band(n_ratings: Column) -> Column:
     )
 
 
-def mae_by_user_activity(train: DataFrame, test: DataFrame,
-                         methods: Sequence[str] = ("constant",) + METHODS + ("baseline_neutral",)) -> DataFrame:
-    """``method, band_min, band_max, n_users, n_test, mae`` per band of the test user's training ratings.
-
-    A user with ``n`` training ratings falls in the doubling band
-    ``[band_min, band_max]`` (1, 2-3, 4-7, ...), a user without any in band
-    ``[0, 0]``.  It shows where each predictor gains: per-user means help only
-    once users have some history, and the baseline should gain most for
-    active users.  The band is one grouping key of a single aggregation.
-    """
+def _mae_by_band(train: DataFrame, test: DataFrame, side: str, methods: Sequence[str]) -> DataFrame:
+    """``method, band_min, band_max, n_<side>s, n_test, mae`` by the training-count band of ``side``."""
     model = fit(train)
-    counts = model.users.select("user_id", F.col("n_ratings").alias("_user_ratings"))
-    scored = scored_methods(test, model, methods).join(counts, "user_id", "left").withColumn(
-        "band_min", activity_band(F.col("_user_ratings"))
+    key = f"{side}_id"
+    table = model.users if side == "user" else model.items
+    counts = table.select(key, F.col("n_ratings").alias("_train_ratings"))
+    scored = scored_methods(test, model, methods).join(counts, key, "left").withColumn(
+        "band_min", activity_band(F.col("_train_ratings"))
     )
+    n_keys = f"n_{side}s"
     wide = scored.groupBy("band_min").agg(
-        F.countDistinct("user_id").alias("n_users"),
+        F.countDistinct(key).alias(n_keys),
         F.count(F.lit(1)).alias("n_test"),
         *[F.avg(F.abs(F.col("rating") - F.col(f"p_{m}"))).alias(m) for m in methods],
     )
     band_max = F.when(F.col("band_min") == 0, F.lit(0).cast("bigint")).otherwise(
         F.col("band_min") * F.lit(2) - F.lit(1)
     )
-    return wide.unpivot(["band_min", "n_users", "n_test"], list(methods), "method", "mae").select(
-        "method", "band_min", band_max.alias("band_max"), "n_users", "n_test", "mae"
+    return wide.unpivot(["band_min", n_keys, "n_test"], list(methods), "method", "mae").select(
+        "method", "band_min", band_max.alias("band_max"), n_keys, "n_test", "mae"
     )
 
 
+def mae_by_user_activity(train: DataFrame, test: DataFrame,
+                         methods: Sequence[str] = ("constant",) + METHODS + ("baseline_neutral",)) -> DataFrame:
+    """``method, band_min, band_max, n_users, n_test, mae`` per band of the test user's training ratings.
+
+    A user with ``n`` training ratings falls in the doubling band
+    ``[band_min, band_max]`` (1, 2-3, 4-7, ...), a user without any in band
+    ``[0, 0]``.  It shows where each predictor gains: per-user means help only
+    once users have some history, and the baseline should gain most for
+    active users.  The band is one grouping key of a single aggregation.
+    """
+    return _mae_by_band(train, test, "user", methods)
+
+
+def mae_by_item_popularity(train: DataFrame, test: DataFrame,
+                           methods: Sequence[str] = ("constant",) + METHODS + ("baseline_neutral",)) -> DataFrame:
+    """``method, band_min, band_max, n_items, n_test, mae`` per band of the test item's training ratings.
+
+    The item-side twin of ``mae_by_user_activity``: rarely rated items carry
+    noisy means and deviations, and unseen items (band 0) show the cost of
+    each cold-item rule.
+    """
+    return _mae_by_band(train, test, "item", methods)
+
+
 def item_cold_start_report(train: DataFrame, test: DataFrame) -> DataFrame:
     """``item_id, n_train, n_test, mae_baseline, mae_baseline_neutral`` per item with test rows.
 

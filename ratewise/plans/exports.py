@@ -181,6 +181,12 @@ def mae_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.mae_by_user_activity(train, test.select("user_id", "item_id", "rating"))
 
 
+def mae_by_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE of each predictor by doubling band of the test item's training-rating count."""
+    train, test = train_test(spark, data_dir)
+    return evaluation.mae_by_item_popularity(train, test.select("user_id", "item_id", "rating"))
+
+
 def item_cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test item: training count and baseline MAE under both cold-item rules."""
     train, test = train_test(spark, data_dir)

@@ -169,25 +169,30 @@ FROM (
 ) GROUP BY method, "case"
 """
 
-# Band lower ends are the largest power of two not above the user's training count.
-MAE_BY_USER_ACTIVITY_SQL = "WITH " + BASELINE_FEATURES + """,
-uc AS (SELECT user_id, count(*) AS n FROM t GROUP BY user_id),
+# Band lower ends are the largest power of two not above the training count.
+def _mae_by_band_sql(key: str, counts: str, n_keys: str) -> str:
+    return "WITH " + BASELINE_FEATURES + f""",
+bc AS ({counts}),
 banded AS (
-  SELECT s.*, CASE WHEN uc.n IS NULL THEN 0 ELSE CAST(1 AS BIGINT) << (length(bin(uc.n)) - 1) END AS band_min
-  FROM scored s LEFT JOIN uc USING (user_id)
+  SELECT s.*, CASE WHEN bc.n IS NULL THEN 0 ELSE CAST(1 AS BIGINT) << (length(bin(bc.n)) - 1) END AS band_min
+  FROM scored s LEFT JOIN bc USING ({key})
 )
 SELECT method, band_min, CASE WHEN band_min = 0 THEN 0 ELSE 2 * band_min - 1 END AS band_max,
-       count(DISTINCT user_id) AS n_users, count(*) AS n_test, avg(abs(rating - p)) AS mae
+       count(DISTINCT {key}) AS {n_keys}, count(*) AS n_test, avg(abs(rating - p)) AS mae
 FROM (
-  SELECT user_id, rating, band_min, 'constant' AS method, p_constant AS p FROM banded
-  UNION ALL SELECT user_id, rating, band_min, 'global', p_global FROM banded
-  UNION ALL SELECT user_id, rating, band_min, 'per_user', p_per_user FROM banded
-  UNION ALL SELECT user_id, rating, band_min, 'per_item', p_per_item FROM banded
-  UNION ALL SELECT user_id, rating, band_min, 'baseline', p_baseline FROM banded
-  UNION ALL SELECT user_id, rating, band_min, 'baseline_neutral', p_baseline_neutral FROM banded
+  SELECT {key}, rating, band_min, 'constant' AS method, p_constant AS p FROM banded
+  UNION ALL SELECT {key}, rating, band_min, 'global', p_global FROM banded
+  UNION ALL SELECT {key}, rating, band_min, 'per_user', p_per_user FROM banded
+  UNION ALL SELECT {key}, rating, band_min, 'per_item', p_per_item FROM banded
+  UNION ALL SELECT {key}, rating, band_min, 'baseline', p_baseline FROM banded
+  UNION ALL SELECT {key}, rating, band_min, 'baseline_neutral', p_baseline_neutral FROM banded
 ) GROUP BY method, band_min
 """
 
+
+MAE_BY_USER_ACTIVITY_SQL = _mae_by_band_sql("user_id", "SELECT user_id, count(*) AS n FROM t GROUP BY user_id", "n_users")
+MAE_BY_ITEM_POPULARITY_SQL = _mae_by_band_sql("item_id", "SELECT item_id, count(*) AS n FROM t GROUP BY item_id", "n_items")
+
 ITEM_COLD_START_REPORT_SQL = "WITH " + BASELINE_FEATURES + """
 SELECT s.item_id, coalesce(im.n_ratings, 0) AS n_train, count(*) AS n_test,
        avg(abs(s.rating - s.p_baseline)) AS mae_baseline,
