@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.config import work_dir
-from ratewise.llm import decontamination, lattice_lm, line_runs, packing, quality, simhash, token_files, url_rules
+from ratewise.llm import decontamination, lattice_lm, line_runs, packing, quality, secrets, simhash, token_files, url_rules
 from ratewise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -81,3 +81,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     docs = read_table(spark, data_dir, "documents")
     return lattice_lm.score_documents(docs, held_out, vocabulary("piece_bpe_32k.model"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by format, a digest of the known formats' spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secrets.secret_spans(F.col("text"), secrets.fit(docs)).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("found", lambda s: s["kind"] != "model")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+    )
