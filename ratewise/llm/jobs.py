@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.config import work_dir
-from ratewise.llm import decontamination, lattice_lm, line_runs, packing, quality, secrets, simhash, token_files, url_rules
+from ratewise.llm import decontamination, lattice_lm, line_runs, packing, quality, repeated_bytes, secrets, simhash, token_files, url_rules
 from ratewise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -94,3 +94,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, removed bytes and runs, and a digest of what stays, after repeated 200-byte strings are cut."""
+    cut = repeated_bytes.drop_repeated_bytes(read_table(spark, data_dir, "documents"), size=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
