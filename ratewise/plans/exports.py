@@ -48,7 +48,7 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_row_count(spark: SparkSession, data_dir: str, file: str = rl.BASE_FILE,
                     expected: int | None = None, enforce: bool = False) -> DataFrame:
     """Valid-row count of one export file against an optional expected count."""
-    return rl.row_count_check(all_ratings(spark, data_dir), file, expected, enforce)
+    return rl.row_count_check(rl.read_ratings(_lines(spark, data_dir), files=[file]), file, expected, enforce)
 
 
 # Statistics over both files
@@ -211,14 +211,16 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The typed table and the quarantine of rejected lines (with reasons) are
     written under ``out_dir`` (default: a new folder under the checkpoint
-    folder) in one pass over the text; the typed table is read back.  See
-    ``ratewise.plans.jobs.ingest_exports`` for the per-file counts.
+    folder) in one pass over the text; the typed table is read back.  Valid and
+    rejected counts per file are written to ``{out_dir}/counts``.
     """
     from ratewise.config import work_dir
     from ratewise.plans.jobs import ingest_exports
 
     out_dir = out_dir or work_dir(spark, "ingest_rating_lines")
-    return ingest_exports(spark, _lines(spark, data_dir), out_dir)["ratings"]
+    ingested = ingest_exports(spark, _lines(spark, data_dir), out_dir)
+    ingested["counts"].write.parquet(f"{out_dir.rstrip('/')}/counts")
+    return ingested["ratings"]
 
 
 # Whole jobs that write their results

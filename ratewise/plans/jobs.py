@@ -9,10 +9,12 @@ need.  Reports are written as JSON Lines with nulls kept.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratewise.operators import baseline, evaluation, recommend, stats, timing
 from ratewise.sources import rating_lines as rl
@@ -53,12 +55,13 @@ def _read_split(spark: SparkSession, path: str, schema, accepted: bool | None =
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Parse both export files once and write typed rows and quarantine.
 
-    Writes ``{out_dir}/lines`` (partitioned by ``accepted``).  Returns
+    Writes ``{out_dir}/lines/run=<id>`` (partitioned by ``accepted``), so a job
+    can run again in the folder of an earlier or stopped run.  Returns
     ``ratings`` (typed valid rows: ``line_id, file, user_id, item_id, rating,
     rated_at``), ``quarantine`` (``line_id, file, line, reason``) and
     ``counts`` (``file, n_valid, n_rejected``), all read back from storage.
     """
-    path = f"{out_dir.rstrip('/')}/lines"
+    path = f"{out_dir.rstrip('/')}/lines/run={uuid.uuid4().hex[:8]}"
     schema = _write_split(rl.parse_rating_lines(lines), path)
     ratings = _read_split(spark, path, schema, True).select(
         "line_id", "file", "user_id", "item_id", "rating", "rated_at"
@@ -77,7 +80,7 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[
 
 def ingest_sheets(spark: SparkSession, sheets: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Parse all rating sheets once; write typed sheet rows and the quarantine."""
-    path = f"{out_dir.rstrip('/')}/sheets"
+    path = f"{out_dir.rstrip('/')}/sheets/run={uuid.uuid4().hex[:8]}"
     schema = _write_split(rs.parse_sheet_lines(sheets), path)
     rows = _read_split(spark, path, schema, True).select("user_id", "line_no", "item_id", "title", "rating")
     quarantine = _read_split(spark, path, schema, False).select("user_id", "line_no", "line", "reason")
@@ -201,6 +204,13 @@ def _complete_attempt(spark: SparkSession, parent: str, marker: str = "_SUCCESS"
     return None
 
 
+def _complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """All attempt folders with a finished write in the folders that ``pattern`` matches."""
+    fs, _, jvm = _hadoop_fs(spark, pattern.rpartition("/")[0])
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{pattern}/*/_SUCCESS"))
+    return sorted(st.getPath().getParent().toString() for st in found or ())
+
+
 # Sheet users scored per resumable batch; a restart redoes at most one batch.
 USERS_PER_BATCH = 20_000
 
@@ -215,32 +225,43 @@ def recommend_all_sheets(spark: SparkSession, ratings: DataFrame, sheets: DataFr
     Sheet users are divided into ``batches`` groups by a hash of the user
     id (by default enough groups for ``users_per_batch`` users each, from one
     count of the sheet users); every group is scored and written to its own folder
-    ``{out_dir}/recommendations/batch=<b>/<attempt>``.  On a restart, groups
-    with a completed attempt are skipped, so finished users are not redone.
+    ``{out_dir}/recommendations/batch=<b>/<attempt>``.  On a restart, users in
+    any completed attempt are skipped, so finished users are neither redone nor
+    repeated, also when sheets were added or the number of groups changed.
     Returns ``user_id, rank, item_id, title, score`` read back from storage.
     """
-    import uuid
-
     out_dir = out_dir.rstrip("/")
     stored = _complete_attempt(spark, f"{out_dir}/base", marker="items/_SUCCESS")
     if stored is not None:
         base = recommend.BaseStatistics(spark.read.parquet(f"{stored}/users"), spark.read.parquet(f"{stored}/items"))
     else:
         base = recommend.base_statistics(ratings).write(f"{out_dir}/base/attempt-{uuid.uuid4().hex[:8]}")
-    parsed = rs.read_sheet(sheets)
+    schema = "user_id BIGINT, rank INT, item_id BIGINT, title STRING, score DOUBLE"
+    done = _complete_attempts(spark, f"{out_dir}/recommendations/batch=*")
+    pending = rs.read_sheet(sheets)
+    if done:
+        pending = pending.join(spark.read.schema(schema).parquet(*done).select("user_id"), "user_id", "left_anti")
     if batches is None:
         n_users = sheets.select(F.approx_count_distinct("user_id")).first()[0] or 0
         batches = max(1, -(-int(n_users) // users_per_batch))
-    group = F.pmod(F.xxhash64(F.col("user_id")), F.lit(batches))
-    done = []
-    for b in range(batches):
-        batch_path = f"{out_dir}/recommendations/batch={b}"
-        attempt = _complete_attempt(spark, batch_path)
-        if attempt is None:
-            attempt = f"{batch_path}/attempt-{uuid.uuid4().hex[:8]}"
-            scores = recommend.score_sheets(ratings, parsed.where(group == b), base=base)
-            recs = recommend.recommend_popular(scores, k) if popular else recommend.recommend(scores, k)
-            recs.write.mode("errorifexists").parquet(attempt)
+    # Unfinished users' sheets and own ratings are stored by group once, so a group reads only its part.
+    work = f"{out_dir}/pending/{uuid.uuid4().hex[:8]}"
+    group = F.pmod(F.xxhash64(F.col("user_id")), F.lit(batches)).cast("int")
+    pending.withColumn("group", group).write.partitionBy("group").parquet(f"{work}/sheets")
+    own = ratings.join(pending.select("user_id").distinct(), "user_id", "left_semi")
+    own.withColumn("group", group).write.partitionBy("group").parquet(f"{work}/ratings")
+    part = lambda name, table, b: (
+        spark.read.schema(StructType([*table.schema, StructField("group", IntegerType())]))
+        .parquet(f"{work}/{name}")
+        .where(F.col("group") == b)
+        .drop("group")
+    )
+    open_groups = {r.group for r in rs.sheet_candidates(pending).select(group.alias("group")).distinct().collect()}
+    open_groups |= {b for b in range(batches) if not any(f"/batch={b}/" in path for path in done)}
+    for b in sorted(open_groups):
+        attempt = f"{out_dir}/recommendations/batch={b}/attempt-{uuid.uuid4().hex[:8]}"
+        scores = recommend.score_sheets(part("ratings", ratings, b), part("sheets", pending, b), base=base)
+        recs = recommend.recommend_popular(scores, k) if popular else recommend.recommend(scores, k)
+        recs.write.mode("errorifexists").parquet(attempt)
         done.append(attempt)
-    schema = "user_id BIGINT, rank INT, item_id BIGINT, title STRING, score DOUBLE"
     return spark.read.schema(schema).parquet(*done)
