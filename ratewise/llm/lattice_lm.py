@@ -4,8 +4,9 @@ The pieces come from an existing subword vocabulary; their weights are counts ov
 documents.  A word's probability is the sum over every way to split it into pieces, by the forward
 recursion over its lattice in log space.  A document's is the product over its words and one end.
 
-Words repeat, so each distinct word is scored once.  Scores of the ``FREQUENT`` most common words
-travel with the tasks; the rest meet their documents in an equi-join on the word.
+Words repeat, so each distinct word is scored once.  Scores of words that make up one in ``FREQUENT`` tokens
+or more, of which there can only be so many, travel with the tasks; the rest meet their documents in
+an equi-join on the word.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.storage import stored
 
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
 #: Distinct words that a counting task holds before it passes their counts on.
 COUNTED = 1_000_000
 SPACE = "▁"
@@ -156,7 +157,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
             )
 
     words = stored(counts.mapInPandas(scored, "word binary, count long, score double"), "word-scores")
-    common = words.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
+    common = words.where(F.col("count") >= max(1, tokens / FREQUENT)).collect()  # so at most FREQUENT words
     frequent = spark.sparkContext.broadcast({bytes(w): (c > 0, base(c), s) for w, c, s in common})
     end = (int(documents > 0), base(documents), float(weights[END_PIECE]) / math.log(10))
     schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, word binary, times long"
