@@ -9,11 +9,24 @@ from __future__ import annotations
 
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 #: Chunks that one worker remembers, about 200 MB; beyond it the memory starts afresh.
 REMEMBERED = 1_000_000
 
 
+class _LetterForms(dict):
+    """The form in which a tokenizer's model sees each letter, by code point."""
+
+    def __init__(self, pre_tokenizer):
+        super().__init__()
+        self._pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = form = "".join(piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(chr(code)))
+        return form
+
+
 class ChunkIds(dict):
     """Ids of each chunk (UTF-8 bytes without ASCII white space) as little-endian 32-bit integers."""
 
@@ -26,13 +39,24 @@ class ChunkIds(dict):
             "a", add_special_tokens=False
         ).ids
 
+        # Where a run of letters is one word to the tokenizer, its model can take the word directly.
+        splitter = self._tokenizer.pre_tokenizer
+        self._letters = _LetterForms(splitter) if splitter and len(splitter.pre_tokenize_str("abcxyz")) == 1 else None
+
+    def _plain(self, text: str) -> bool:
+        """Whether normalising leaves ``text`` as it is and splitting leaves it in one piece."""
+        return self._letters is not None and text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+
     def __missing__(self, chunk: bytes) -> bytes:
         if chunk[-1:] in b".," and chunk[-2:-1].isalnum():  # a letter or digit never joins the mark behind it
             ids = self[chunk[:-1]] + self[chunk[-1:]]
         elif self._lower_cases and chunk != chunk.lower() and b"<|" not in chunk:  # special tokens are case-sensitive
             ids = self[chunk.lower()]
+        elif self._plain(text := chunk.decode()):
+            pieces = self._tokenizer.model.tokenize(text.translate(self._letters))
+            ids = array("I", [piece.id for piece in pieces]).tobytes()
         else:
-            ids = array("I", self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         self[chunk] = ids
         return ids
 

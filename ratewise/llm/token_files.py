@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.encoding import chunk_ids
+from ratewise.llm.storage import stored
 
 #: Tokens per Arrow batch handed back to Spark, which bounds a task's memory beside its longest text.
 BATCH_TOKENS = 1_000_000
@@ -89,9 +90,8 @@ def stream_positions(tokens: DataFrame) -> DataFrame:
                 ["doc_id", "file", "n_tokens", "ids_crc32"],
             )
 
-    rows = tokens.select("doc_id", "token_ids", F.col("_metadata.file_name").alias("file")).mapInArrow(
-        measure, "doc_id long, file string, n_tokens long, ids_crc32 long"
-    )
+    files_of = tokens.select("doc_id", "token_ids", F.col("_metadata.file_name").alias("file"))
+    rows = stored(files_of.mapInArrow(measure, "doc_id long, file string, n_tokens long, ids_crc32 long"), "token-counts")
     before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     files = (
         rows.groupBy("file")
