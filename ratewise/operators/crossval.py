@@ -1,42 +1,51 @@
 """K-fold cross-validated error of the four predictors, computed in one pass.
 
-Each rating trains every fold but its own.  Expanding the rows once per
-training fold turns the k separate fits into aggregations keyed by
-``(fold, user)``, ``(fold, item)`` and ``fold``; the test rows of fold ``f``
-are the rows whose own fold is ``f``.  The per-fold global means form a
-table with exactly ``folds`` rows, which is broadcast.
+Each rating trains every fold but its own.  The k separate fits are columns of
+one aggregate per user and one per item: arrays whose entry ``f`` leaves out the
+ratings of fold ``f``.  So every rating is shuffled once per join, whatever
+the number of folds, and a test row reads the entry of its own fold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.scores import HIGH, LOW, baseline_score, deviation
 from ratewise.operators.baseline import METHODS
-from ratewise.operators.splits import FOLDS, fold_of, training_folds
+from ratewise.operators.splits import FOLDS, fold_of
 
 OVERALL_FOLD = -1
 
 
 def cross_validated_mae(current: DataFrame, folds: int = FOLDS, lo: float = LOW, hi: float = HIGH) -> DataFrame:
     """``fold, method, n_test, mae`` per fold and method, plus fold -1 over all test rows."""
-    rows = current.select("user_id", "item_id", "rating")
-    train = training_folds(rows, folds)
-    users = train.groupBy("fold", "user_id").agg(
-        F.count(F.lit(1)).alias("u_n"), F.sum("rating").alias("u_sum"), F.avg("rating").alias("user_mean")
-    )
-    glob = users.groupBy("fold").agg(F.try_divide(F.sum("u_sum"), F.sum("u_n")).alias("g"))
-    devs = train.join(users.select("fold", "user_id", "user_mean"), ["fold", "user_id"], "inner")
-    items = devs.groupBy("fold", "item_id").agg(
-        F.avg("rating").alias("item_mean"),
-        F.avg(deviation(F.col("rating"), F.col("user_mean"), lo, hi)).alias("item_deviation"),
+    rows = current.select("user_id", "item_id", "rating", fold_of(folds).alias("fold"))
+
+    def fold_means(value) -> Column:
+        """Mean of ``value(f)`` over the rows that train fold ``f``, for every fold."""
+        return F.array(*[F.avg(F.when(F.col("fold") != f, value(f))) for f in range(folds)])
+
+    def rating(f: int) -> Column:
+        return F.col("rating")
+
+    def user_deviation(f: int) -> Column:
+        return deviation(F.col("rating"), F.get("user_means", F.lit(f)), lo, hi)
+
+    global_means = rows.select(fold_means(rating)).scalar()
+    users = rows.groupBy("user_id").agg(fold_means(rating).alias("user_means"))
+    with_users = rows.join(users, "user_id")
+    items = with_users.groupBy("item_id").agg(
+        fold_means(rating).alias("item_means"), fold_means(user_deviation).alias("item_deviations")
     )
-    test = rows.withColumn("fold", fold_of(folds))
-    scored = (
-        test.join(F.broadcast(glob), "fold", "left")
-        .join(users.select("fold", "user_id", "user_mean"), ["fold", "user_id"], "left")
-        .join(items, ["fold", "item_id"], "left")
+    own = F.col("fold")
+    scored = with_users.join(items, "item_id").select(
+        "fold",
+        "rating",
+        F.get(global_means, own).alias("g"),
+        F.get("user_means", own).alias("user_mean"),
+        F.get("item_means", own).alias("item_mean"),
+        F.get("item_deviations", own).alias("item_deviation"),
     )
     g = F.col("g")
     m = F.coalesce(F.col("user_mean"), g)

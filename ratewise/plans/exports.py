@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.config import checkpoint_root
 from ratewise.operators import baseline, evaluation, stats
 from ratewise.sources import rating_lines as rl
 from ratewise.sources.tables import RATING_LINES, read_table
@@ -27,6 +28,12 @@ def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rl.read_ratings(_lines(spark, data_dir))
 
 
+def parsed_once(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` of parsed text, checkpointed for jobs that read them several times."""
+    checkpoint_root(spark)
+    return rows.checkpoint()
+
+
 def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``T`` and ``E``: valid lines of the base and the test file.
 
@@ -199,7 +206,7 @@ def prediction_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_alignment(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
-    train, test = train_test(spark, data_dir)
+    train, test = rl.split_files(parsed_once(spark, all_ratings(spark, data_dir)))
     return evaluation.check_alignment(train, test.select("user_id", "item_id"), enforce=enforce)
 
 
@@ -247,9 +254,10 @@ def write_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     from ratewise.plans import jobs
 
     out_dir = out_dir or work_dir(spark, "write_report")
-    report = stats.statistics_summary(all_ratings(spark, data_dir)).select(
+    parsed = jobs.ingest_exports(spark, _lines(spark, data_dir), work_dir(spark, "write_report_lines"))
+    report = stats.statistics_summary(parsed["ratings"]).select(
         "n_ratings",
-        rl.quarantine(_lines(spark, data_dir)).select(F.count(F.lit(1))).scalar().alias("n_rejected"),
+        parsed["quarantine"].select(F.count(F.lit(1))).scalar().alias("n_rejected"),
         *jobs.STATISTICS_COLUMNS[2:],
     )
     return jobs.report_round_trip(spark, report, out_dir, overwrite)

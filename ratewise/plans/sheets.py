@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import recommend
-from ratewise.plans.exports import all_ratings
+from ratewise.plans.exports import all_ratings, parsed_once
 from ratewise.sources import rating_sheets as rs
 from ratewise.sources.tables import RATING_SHEETS, read_table
 
@@ -99,8 +99,12 @@ def popularity_summary(spark: SparkSession, data_dir: str, target: int | Column
 
 
 def target_scores(spark: SparkSession, data_dir: str, target: int | Column | None = None) -> DataFrame:
-    """Baseline score, popularity count and largest count for every distinct candidate."""
-    return recommend.score_sheets(_ratings(spark, data_dir), target_sheet(spark, data_dir, target))
+    """Baseline score, popularity count and largest count for every distinct candidate.
+
+    Scoring reads the ratings and the sheet several times, so both are parsed once and checkpointed.
+    """
+    ratings = parsed_once(spark, _ratings(spark, data_dir))
+    return recommend.score_sheets(ratings, parsed_once(spark, target_sheet(spark, data_dir, target)))
 
 
 def attach_titles(spark: SparkSession, data_dir: str, target: int | Column | None = None) -> DataFrame:

@@ -86,3 +86,22 @@ def test_factor_model_beats_global_mean_and_ignores_test_ratings(spark, log):
     b = {(r.user_id, r.item_id): r.prediction for r in p2.collect()}
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
+
+
+def test_factor_model_takes_ids_beyond_32_bits(spark):
+    rows = [(u, i, 1.0 + (u * i) % 5) for u in range(12) for i in range(9) if (u + i) % 4]
+    unseen = [(3, 40, 2.0), (50, 2, 2.0)]
+    far = 3_000_000_000
+
+    def predictions(shift):
+        frame = lambda r: spark.createDataFrame(
+            [(u * shift - shift, i * shift - shift, x) for u, i, x in r], "user_id long, item_id long, rating double"
+        )
+        got = factorization.factorization_predictions(frame(rows), frame(rows[::5] + unseen))
+        return {(r.user_id // shift + 1, r.item_id // shift + 1): r.prediction for r in got.collect()}
+
+    near, shifted = predictions(1), predictions(far)
+    assert near.keys() == shifted.keys() == {(u, i) for u, i, _ in rows[::5] + unseen}
+    assert all(near[k] == pytest.approx(shifted[k], abs=1e-5) for k in near)
+    mean = sum(x for *_, x in rows) / len(rows)
+    assert all(shifted[u, i] == pytest.approx(mean) for u, i, _ in unseen)
