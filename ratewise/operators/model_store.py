@@ -45,6 +45,14 @@ def save_model(table: DataFrame, path: str) -> str:
     return path
 
 
+def newest_model(spark: SparkSession, root: str) -> str | None:
+    """The completely written model folder under ``root`` that was finished last, if there is one."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker) or []
+    newest = max(found, key=lambda st: st.getModificationTime(), default=None)
+    return None if newest is None else newest.getPath().getParent().toString()
+
+
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(path).select("kind", "id", "value", "n")
 

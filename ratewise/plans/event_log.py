@@ -8,10 +8,12 @@ in [1, 5], and per (user, item) the latest event (``rated_at``, then
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.config import work_dir
+from ratewise.config import checkpoint_root, work_dir
 from ratewise.operators import (
     biases,
     crossval,
@@ -106,9 +108,21 @@ def cross_validated_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored model
 
 
+def _models_of(spark: SparkSession, data_dir: str) -> str:
+    """Folder for models fitted on exactly the present files of ``ratings``."""
+    files = events(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0] or 0
+    return f"{checkpoint_root(spark)}/ratewise/baseline_models/{int(total) % 2**64:016x}"
+
+
 def fit_baseline_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the baseline on ``U``, write the model table and return it from storage."""
-    path = out_dir or work_dir(spark, "baseline_model")
+    """Fit the baseline on ``U``, write the model table and return it from storage.
+
+    Without ``out_dir`` the model is stored where :func:`score_with_saved_model` looks for it.
+    """
+    path = out_dir or f"{_models_of(spark, data_dir)}/{uuid.uuid4().hex[:12]}"
     model_store.save_model(model_store.fit_model_table(current(spark, data_dir)), path)
     return model_store.load_model(spark, path)
 
@@ -116,14 +130,16 @@ def fit_baseline_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every distinct sheet candidate of every user with a stored model.
 
-    ``model_dir`` names a stored model; without one the model is fitted on
-    ``U`` and stored first.  Scoring reads the stored table, never refits.
+    ``model_dir`` names a stored model; without one the newest that this session fitted on the same
+    rating files is read, and only if there is none is one fitted and stored first.
     """
     from ratewise.sources import rating_sheets as rs
 
     if model_dir is None:
-        model_dir = work_dir(spark, "baseline_model")
-        model_store.save_model(model_store.fit_model_table(current(spark, data_dir)), model_dir)
+        models = _models_of(spark, data_dir)
+        if model_store.newest_model(spark, models) is None:
+            fit_baseline_model(spark, data_dir)
+        model_dir = model_store.newest_model(spark, models)
     model = model_store.load_model(spark, model_dir)
     pairs = rs.sheet_candidates(rs.read_sheet(read_table(spark, data_dir, RATING_SHEETS)))
     return model_store.score_pairs(model, pairs)

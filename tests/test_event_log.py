@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from ratewise.operators import merge
+from ratewise.plans import event_log as plans
 from ratewise.sources import event_log as ev
 
 T0 = datetime(2025, 1, 1)
@@ -97,6 +98,17 @@ def test_merge_in_batches_is_order_free_and_idempotent(spark, log, scratch):
     assert table.versions() == list(range(len(table.versions())))
 
 
+def test_merges_write_their_batch_and_now_and_then_the_whole_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "DELTAS", 3)
+    table = merge.CurrentRatingsTable(spark, f"{scratch}/t")
+    for user in range(8):
+        table.merge(spark.createDataFrame([(user, 1, 3.0, at(user), at(user), "web")], SCHEMA))
+    rows = {name: spark.read.parquet(f"{scratch}/t/{name}").count() for name in sorted(os.listdir(f"{scratch}/t"))}
+    assert list(rows.values()) == [1, 1, 1, 4, 1, 1, 7, 1]
+    assert [name.endswith("-whole") for name in rows] == [n in (4, 7) for n in rows.values()]
+    assert sorted(r.user_id for r in table.current().collect()) == list(range(8))
+
+
 def test_half_written_version_is_ignored(spark, log, scratch):
     table = merge.CurrentRatingsTable(spark, f"{scratch}/t")
     table.merge(log)
@@ -113,3 +125,17 @@ def test_half_written_version_is_ignored(spark, log, scratch):
 def test_usable_filter(spark):
     df = spark.createDataFrame([(1.0,), (5.0,), (0.5,), (5.5,), (None,)], "rating DOUBLE")
     assert [r.rating for r in df.where(ev.usable()).collect()] == [1.0, 5.0]
+
+
+def test_scores_come_from_the_model_stored_for_the_same_ratings(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, 10, 4.0, at(0), at(0), "web"), (2, 11, 2.0, at(1), at(1), "web")], SCHEMA).write.parquet(f"{scratch}/ratings.parquet")
+    # A made-up sheet of one new user.
+    spark.createDataFrame([(9, 1, "10,A,"), (9, 2, "12,B,")], "user_id BIGINT, line_no INT, line STRING").write.parquet(f"{scratch}/rating_sheets.parquet")
+    plans.fit_baseline_model(spark, scratch)
+    monkeypatch.setattr(plans.model_store, "fit_model_table", None)  # fitting again would fail
+    # Mean 3; item 10 deviates by 0, and item 12 is unknown, so the mean stands in for its deviation.
+    scores = {r.item_id: r.score for r in plans.score_with_saved_model(spark, scratch).collect()}
+    assert scores == {10: 3.0, 12: 9.0}
+    spark.createDataFrame([(3, 10, 5.0, at(2), at(2), "web")], SCHEMA).write.mode("append").parquet(f"{scratch}/ratings.parquet")
+    with pytest.raises(TypeError):
+        plans.score_with_saved_model(spark, scratch)
