@@ -3,11 +3,13 @@
 import glob
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import ratings_df
+from ratewise.operators import baseline
 from ratewise.plans import jobs
 from ratewise.sources import reports
 
@@ -80,3 +82,22 @@ def test_all_sheets_resume_skips_finished_batches(spark, scratch):
     assert redo == first
     assert len(glob.glob(f"{scratch}/recommendations/batch=*/attempt-*")) == 4
     assert {r[0] for r in first} == {100, 101, 102}
+
+
+def test_popular_recommendations_of_all_sheets_equal_one_fit_per_user(spark, scratch):
+    base = [(1, 1, 5), (1, 2, 3), (2, 1, 4), (2, 3, 2), (3, 2, 1), (3, 1, 3)]
+    # Made-up sheets: candidates have no rating, and nobody rated item 4.
+    filled = {100: {1: None, 2: 4, 3: None, 4: None}, 101: {1: None, 2: None, 3: 5}}
+    lines = [(u, n, f"{i},T{i},{r or ''}") for u, sheet in filled.items() for n, (i, r) in enumerate(sheet.items())]
+    sheets = spark.createDataFrame(lines, "user_id BIGINT, line_no INT, line STRING")
+    want = []
+    for user, sheet in filled.items():
+        rated = base + [(user, i, r) for i, r in sheet.items() if r]
+        times = Counter(i for _, i, _ in rated)
+        candidates = ratings_df(spark, [(user, i, 0) for i, r in sheet.items() if not r and times[i]])
+        scores = baseline.predict(candidates, baseline.fit(ratings_df(spark, rated))).collect()
+        adjusted = {r.item_id: max(1.0, r.prediction * (times[r.item_id] / max(times.values())) ** 0.0625) for r in scores}
+        best = sorted(adjusted, key=lambda i: (-round(adjusted[i], 9), i))
+        want += [(user, rank, i, f"T{i}", pytest.approx(adjusted[i])) for rank, i in enumerate(best, 1)]
+    got = jobs.recommend_all_sheets(spark, ratings_df(spark, base), sheets, scratch, popular=True)
+    assert [tuple(r) for r in got.select("user_id", "rank", "item_id", "title", "score").orderBy("user_id", "rank").collect()] == want
