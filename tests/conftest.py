@@ -33,9 +33,3 @@ def data_root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="ratewise-test-")
-
-
-def ratings_df(spark, rows):
-    return spark.createDataFrame(
-        [(int(u), int(i), float(r)) for u, i, r in rows], "user_id BIGINT, item_id BIGINT, rating DOUBLE"
-    )

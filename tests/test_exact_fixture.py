@@ -5,7 +5,7 @@ from fractions import Fraction as Fr
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ratings_df
+from rating_tables import ratings_df
 from ratewise.operators import baseline, evaluation, recommend, stats, timing
 from ratewise.sources import rating_sheets as rs
 

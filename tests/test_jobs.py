@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ratings_df
+from rating_tables import ratings_df
 from ratewise.operators import baseline
 from ratewise.plans import jobs
 from ratewise.sources import reports

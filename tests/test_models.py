@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ratings_df
+from rating_tables import ratings_df
 from ratewise.operators import baseline, biases, crossval, evaluation, recommend, similarity, splits
 from ratewise.sources import rating_sheets as rs
 
