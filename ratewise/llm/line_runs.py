@@ -5,6 +5,9 @@ longest-common-prefix interval of depth ``n``.  Doubling joins each interval's m
 interval that starts where theirs ends, which gives the intervals of twice the depth, until runs of
 the wanted length are told apart.  An interval is named by its earliest member, so the name says
 which copy stays; the others are later copies and their lines are deleted.
+
+A single line is a run too.  Only a very short one, which can recur by chance, must also be shared by
+several documents or repeat together with a neighbour.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def _named(suffixes: DataFrame, *keys: str) -> DataFrame:
     return suffixes.drop("name").join(names.where("n > 1").drop("n"), list(keys)).drop(*keys)
 
 
-def repeated_lines(docs: DataFrame, min_lines: int, long_line_words: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int, line_words: int, line_docs: int) -> DataFrame:
     """``doc_id, digest, row`` of each line inside a later copy of a repeated run."""
     other = lambda s, *columns: s.select(*(F.col(c).alias(f"other_{c}") for c in (*PLACE, *columns)))
     beside = (
@@ -47,7 +50,13 @@ def repeated_lines(docs: DataFrame, min_lines: int, long_line_words: int) -> Dat
     )
     later = lambda s: s.where(~F.col("name").eqNullSafe(F.struct(*PLACE)))
     lines = _named(_lines(docs), "key1", "key2").checkpoint()
-    found = later(lines).where(F.col("words") >= long_line_words).select("doc_id", "digest", "row")
+    short = F.col("words") < line_words
+    shared = lines.where(short).groupBy("name").agg(F.count_distinct(F.struct("doc_id", "digest")).alias("docs"))
+    shared = shared.where(F.col("docs") >= line_docs)
+    copies = later(lines)
+    found = copies.where(~short).select("doc_id", "digest", "row").union(
+        copies.where(short).join(shared, "name", "left_semi").select("doc_id", "digest", "row")
+    )
     suffixes, depth = lines.select(*PLACE, "name"), 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
@@ -69,16 +78,17 @@ def _without(text: Column, rows: Column) -> Column:
     return F.array_join(F.get(F.transform(F.array(lines), kept), F.lit(0)), "\n")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_words: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, line_words: int = 3, line_docs: int = 4) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from ``text``.
 
-    A run counts if it has ``min_lines`` lines, or is one line of ``long_line_words`` words.  Documents
-    are ordered by id, then lines by place, and the first copy of every run stays.  The added column
-    ``n_removed_lines`` counts deletions and replaces one of that name.  Lines without a word are
-    neither compared nor deleted, null text stays null, and repeated rows count as one document.
+    A run counts if it has ``min_lines`` lines, or is one line that has ``line_words`` words or stands in
+    ``line_docs`` documents.  Documents are ordered by id, then lines by place, and the first copy of every
+    run stays.  The added column ``n_removed_lines`` counts deletions and replaces one of that name.  Lines
+    without a word are neither compared nor deleted, null text stays null, and repeated rows count as one
+    document.
     """
     removed = (
-        repeated_lines(docs, min_lines, long_line_words)
+        repeated_lines(docs, min_lines, line_words, line_docs)
         .groupBy(F.col("doc_id").alias("in_doc"), F.col("digest").alias("in_digest"))
         .agg(F.collect_set("row").alias("rows"))
         .select(F.struct("in_doc", "in_digest", "rows").alias("_removed"))

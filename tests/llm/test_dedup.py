@@ -72,6 +72,15 @@ def test_later_copies_of_line_runs_go(corpus):
     assert texts == {1: (rows[0][1], 0), 2: ("new\n", 2), 3: ("c d", 0), 4: (rows[3][1], 0), 5: ("x", 1), 6: (None, 0)}
 
 
+def test_later_copies_of_single_lines_go(corpus):
+    notice, short = "All rights reserved.", "Read on"
+    rows = [(i, f"own {i}\n{notice}\nmore {i}\n{short}\nend {i}") for i in range(5)]
+    rows += [(5, "rare\nfirst"), (6, "rare\nsecond"), (6, "rare\nsecond"), (6, "rare\nsecond"), (None, notice)]
+    texts = [(r.doc_id, r.text) for r in line_runs.drop_repeated_lines(corpus(rows)).collect()]
+    expected = [(None, notice), *((i, f"own {i}\nmore {i}" + (f"\n{short}" if i == 0 else "") + f"\nend {i}") for i in range(5)), *rows[5:9]]
+    assert sorted(texts, key=str) == sorted(expected, key=str)
+
+
 def test_line_runs_in_odd_and_empty_tables(corpus, odd_rows):
     assert line_runs.drop_repeated_lines(corpus(odd_rows), min_lines=3).count() == len(odd_rows)
     assert line_runs.drop_repeated_lines(corpus([])).count() == 0
