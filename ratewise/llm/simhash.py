@@ -15,7 +15,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
@@ -48,16 +48,18 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * counts.ravel() > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long), one row per input row."""
+def fingerprints(docs: DataFrame, shingle_words: int, **others: Column) -> DataFrame:
+    """``doc_id``, ``others`` (longs) and ``fingerprint`` (the 64 bits as a signed long), one row per input row."""
+    names = ["doc_id", *others, "fingerprint"]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], "<u8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view("<i8"))], ["doc_id", "fingerprint"])
+            *keys, texts = batch.columns
+            prints = np.array([fingerprint(t.as_py(), shingle_words) for t in texts], "<u8")
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(prints.view("<i8"))], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        hashed, "doc_id long, fingerprint long"
+    return docs.select(F.col("doc_id").cast("long"), *others.values(), F.col("text").cast("binary")).mapInArrow(
+        hashed, ", ".join(f"{name} long" for name in names)
     )
 
 
@@ -203,9 +205,17 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` without near-duplicates: of each group the document with the least id stays.
 
-    An id stands for one document, so of rows that share one a single row stays.  Rows without an
-    id stay only where no row of their group has one, again a single one.
+    A document is an id with a text, so different texts under one id, or without any, are judged each by
+    its own group.  A row without an id stays only where no row of its group has one, and of equal rows a
+    single one stays.
     """
-    groups = duplicate_groups(docs, shingle_words, distance)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"])
+    digest = F.xxhash64("text")
+    prints = fingerprints(docs, shingle_words, digest=digest).checkpoint()
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
+    firsts = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    rooted = firsts.join(near_groups(prints, distance), "fingerprint", "left")
+    kept = rooted.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("first_id"), F.col("first.digest").alias("first_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("_digest") == F.col("first_digest"))
+    found = docs.withColumn("_digest", digest).join(kept, same, "left_semi")
+    return found.dropDuplicates(["doc_id", "_digest"]).drop("_digest")

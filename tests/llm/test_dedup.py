@@ -39,10 +39,18 @@ def test_near_duplicates_in_odd_rows(corpus, odd_rows):
     assert len(rows) == len(odd_rows)
     assert {r.component_id for r in rows if r.fingerprint == 0} == {1}
     kept = simhash.keep_one_per_group(corpus(odd_rows))
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7] and "rank" in kept.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 4, 5, 6, 7] and "rank" in kept.columns
     assert simhash.duplicate_groups(corpus([])).count() == 0
 
 
+def test_one_row_per_group_stays_without_unique_ids(corpus):
+    texts = [" ".join(f"{topic}{i * i % 89}" for i in range(300)) for topic in "abcde"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2] + " "), (3, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[4])]
+    kept = simhash.keep_one_per_group(corpus(rows)).collect()
+    expected = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (7, texts[3]), (7, texts[4])]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(expected, key=str)
+
+
 def test_repeated_bytes_leave_no_copy(corpus):
     draw = random.Random(8)
     text = lambda n: "".join(draw.choice("abcé ") for _ in range(n))
