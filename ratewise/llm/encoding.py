@@ -27,6 +27,11 @@ class _LetterForms(dict):
         return form
 
 
+def _composed(chunk: bytes) -> bool:
+    """Whether no letter of ``chunk`` merges with a mark behind it."""
+    return chunk.isascii() or is_normalized("NFC", chunk.decode())
+
+
 class ChunkIds(dict):
     """Ids of each chunk (UTF-8 bytes without ASCII white space) as little-endian 32-bit integers."""
 
@@ -50,8 +55,14 @@ class ChunkIds(dict):
     def __missing__(self, chunk: bytes) -> bytes:
         if chunk[-1:] in b".," and chunk[-2:-1].isalnum():  # a letter or digit never joins the mark behind it
             ids = self[chunk[:-1]] + self[chunk[-1:]]
-        elif self._lower_cases and chunk != chunk.lower() and b"<|" not in chunk:  # special tokens are case-sensitive
-            ids = self[chunk.lower()]
+        elif (
+            self._lower_cases
+            and chunk != (lower := chunk.lower())
+            and b"<|" not in chunk  # special tokens are case-sensitive
+            and _composed(chunk)
+            and _composed(lower)  # some marks merge with the small letter only
+        ):
+            ids = self[lower]
         elif self._plain(text := chunk.decode()):
             pieces = self._tokenizer.model.tokenize(text.translate(self._letters))
             ids = array("I", [piece.id for piece in pieces]).tobytes()

@@ -17,7 +17,7 @@ def plain_ids(text, end):
     return [*Tokenizer.from_file(FILE).encode(text or "", add_special_tokens=False).ids, end]
 
 
-@pytest.mark.parametrize("text", ["Don't STOP, now.", "Straße ÉCOLE. été", "<|endoftext|> <|ENDOFTEXT|>", "a.b,c., 1,5. ΣΑΣ. İI", "日本語。 ½ x y \x1c z"])
+@pytest.mark.parametrize("text", ["Don't STOP, now.", "Straße ÉCOLE. été", "<|endoftext|> <|ENDOFTEXT|>", "a.b,c., 1,5. ΣΑΣ. İI", "日本語。 ½ x y \x1c z", "H\u0331a J\u030c T\u0308 W\u030a, Y\u030a E\u0301t I\u0307"])
 def test_chunks_encode_like_whole_texts(text):
     assert ChunkIds(FILE).encode(text.encode()) == array("I", plain_ids(text, 0)[:-1]).tobytes()
 
