@@ -8,7 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.config import work_dir
-from ratewise.llm import decontamination, lattice_lm, line_runs, packing, quality, repeated_bytes, secrets, simhash, token_files, url_rules
+from ratewise.llm import (
+    decontamination,
+    lattice_lm,
+    lexical_search,
+    line_runs,
+    packing,
+    quality,
+    repeated_bytes,
+    secrets,
+    simhash,
+    token_files,
+    url_rules,
+    web_archives,
+)
 from ratewise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -107,3 +120,19 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, equal ones stored once, and report every record read back."""
+    path = work_dir(spark, "web-archives")
+    web_archives.write_archives(read_table(spark, data_dir, "pages"), path)
+    page = lambda record: F.substring_index(record, ":", -1).cast("long")
+    kind = F.when(F.col("error").isNull(), F.col("record_type")).otherwise(F.raise_error("error").cast("string"))
+    return web_archives.read_archives(spark, path, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", kind.alias("record_type"), page("refers_to").alias("refers_to")
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
