@@ -1,6 +1,8 @@
 """Jobs over tables of several part files, other time zones, and repeated runs in one folder."""
 
 import datetime as dt
+import itertools
+import os
 
 import pytest
 
@@ -63,3 +65,44 @@ def test_a_report_job_can_replace_its_report(spark, scratch):
     for _ in range(2):
         row = jobs.statistics_report(spark, lines, scratch, overwrite=True).first()
     assert row is not None
+
+
+@pytest.fixture()
+def newest_first(spark, data_root, scratch):
+    """A ratings table delivered in six files, latest receipts first; ``deliver(n)`` adds the next ``n`` of them."""
+    rows = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet").orderBy("received_at").toPandas()
+    os.makedirs(f"{scratch}/ratings.parquet")
+    parts = [rows.iloc[i * len(rows) // 6 : (i + 1) * len(rows) // 6] for i in reversed(range(6))]
+    order = iter(enumerate(parts))
+
+    def deliver(n):
+        for i, part in itertools.islice(order, n):
+            path = f"{scratch}/ratings.parquet/part-{i}.parquet"
+            part.to_parquet(path, coerce_timestamps="us", index=False)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    return deliver
+
+
+ARRIVALS_SQL = {
+    streams.stream_arrivals_per_hour: """
+        SELECT date_trunc('hour', received_at) AS hour, source, count(*) AS n_rows, count_if(rating BETWEEN 1 AND 5) AS n_valid
+        FROM log GROUP BY ALL""",
+    streams.stream_late_arrivals: """
+        SELECT to_date(received_at) AS day, count(*) AS n_rows, count_if(lag > 3600e6) AS n_late,
+               count_if(lag > 2592000e6) AS n_very_late, max(lag) div 1000000 AS max_lag_seconds
+        FROM (SELECT *, unix_micros(received_at) - unix_micros(rated_at) AS lag FROM log) GROUP BY ALL""",
+}
+
+
+def test_arrival_streams_count_every_row_of_files_out_of_order(spark, data_root, newest_first, scratch, monkeypatch):
+    monkeypatch.setattr(streams._stream, "__defaults__", (1,))
+    newest_first(4)
+    for job in ARRIVALS_SQL:
+        job(spark, scratch, f"{scratch}/{job.__name__}")
+    newest_first(2)  # the oldest receipts come after a restart
+    spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet").createOrReplaceTempView("log")
+    for job, sql in ARRIVALS_SQL.items():
+        wanted = spark.sql(sql)
+        got = job(spark, scratch, f"{scratch}/{job.__name__}").select(wanted.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
