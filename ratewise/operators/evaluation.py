@@ -230,3 +230,30 @@ def item_cold_start_report(train: DataFrame, test: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
         "n_test", "mae_baseline", "mae_baseline_neutral",
     )
+
+
+def list_quality(lists: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
+    """How well recommendation lists foresee what users rate later, one row per list name.
+
+    ``lists`` has ``user_id, list, item_id`` for users of ``test`` (user_id, item_id, rating; each pair once).  A hit
+    is a listed item that its user has a test row for, whatever the rating.  Returns ``list, n_users, n_listed,
+    n_hits, hit_rate, precision, recall, mean_hit_rating``; a ratio or mean over nothing is null.
+    """
+    truth = test.select("user_id", "item_id", F.col("rating").alias("truth"), F.lit(True).alias("hit"))
+    per_user = lists.join(truth, ["user_id", "item_id"], "left").groupBy("list", "user_id").agg(
+        F.count(F.lit(1)).alias("listed"), F.count("hit").alias("hits"), F.sum("truth").alias("hit_ratings")
+    )
+    per_list = per_user.groupBy(F.col("list").alias("of")).agg(
+        F.sum("listed").alias("listed"), F.sum("hits").alias("hits"), F.count_if(F.col("hits") > 0).alias("users_hit"),
+        F.sum("hit_ratings").alias("hit_ratings"),
+    )
+    totals = test.agg(F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_test"))
+    named = totals.select("*", F.explode(F.array(*map(F.lit, names))).alias("list"))
+    zero = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    return named.join(per_list, F.col("list") == F.col("of"), "left").select(
+        "list", "n_users", zero("listed").alias("n_listed"), zero("hits").alias("n_hits"),
+        F.try_divide(zero("users_hit"), F.col("n_users")).alias("hit_rate"),
+        F.try_divide(zero("hits"), zero("listed")).alias("precision"),
+        F.try_divide(zero("hits"), F.col("n_test")).alias("recall"),
+        F.try_divide(F.col("hit_ratings"), F.col("hits")).alias("mean_hit_rating"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratewise.config import checkpoint_root, work_dir
 from ratewise.operators import (
     biases,
+    catalogue_lists,
     crossval,
     evaluation,
     factorization,
@@ -166,6 +167,27 @@ def recommend_popular_all_sheets(spark: SparkSession, data_dir: str, out_dir: st
     return run(spark, base, read_table(spark, data_dir, RATING_SHEETS), out_dir, popular=True, batches=batches)
 
 
+# Recommendations from the whole catalogue
+
+
+def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top five unrated catalogue items of every user in ``U``, plain and popularity-adjusted."""
+    out_dir = (out_dir or work_dir(spark, "recommend_all_users")).rstrip("/")
+    current(spark, data_dir).select("user_id", "item_id", "rating").write.parquet(f"{out_dir}/ratings")
+    ratings = spark.read.parquet(f"{out_dir}/ratings")
+    return catalogue_lists.recommend_catalogue(ratings, read_table(spark, data_dir, ITEM_CATALOG), out_dir)
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often the lists made from each user's earlier ratings contain what the user rated later."""
+    out_dir = (out_dir or work_dir(spark, "evaluate_recommendations")).rstrip("/")
+    chronological_split(spark, data_dir, f"{out_dir}/split")
+    train, test = (spark.read.parquet(f"{out_dir}/split/split={part}") for part in (splits.TRAIN, splits.TEST))
+    catalogue = read_table(spark, data_dir, ITEM_CATALOG)
+    lists = catalogue_lists.recommend_catalogue(train, catalogue, out_dir, users=test)
+    return evaluation.list_quality(lists, test, (catalogue_lists.PLAIN, catalogue_lists.ADJUSTED))
+
+
 # Sketches and sampling
 
 
