@@ -20,6 +20,7 @@ from ratewise.operators import (
     crossval,
     evaluation,
     factorization,
+    genres,
     merge,
     model_store,
     similarity,
@@ -28,6 +29,7 @@ from ratewise.operators import (
     stats,
 )
 from ratewise.sources import event_log as ev
+from ratewise.sources.rating_lines import BASE_FILE, TEST_FILE
 from ratewise.sources.tables import ITEM_CATALOG, RATING_SHEETS, RATINGS, read_table
 
 
@@ -76,6 +78,11 @@ def merge_rating_events(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.current()
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the period for which it was valid."""
+    return ev.rating_periods(events(spark, data_dir))
+
+
 # Splits and evaluation
 
 
@@ -90,6 +97,16 @@ def chronological_split(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(schema).parquet(out_dir).select("user_id", "item_id", "rating", "rated_at", "split")
 
 
+def export_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the time split of ``U`` as the training and test files that the export jobs read."""
+    from ratewise.plans.jobs import write_rating_files
+
+    out_dir = (out_dir or work_dir(spark, "export_rating_files")).rstrip("/")
+    labelled = chronological_split(spark, data_dir, f"{out_dir}/split")
+    file = F.when(F.col("split") == splits.TRAIN, BASE_FILE).otherwise(TEST_FILE)
+    return write_rating_files(labelled.select(file.alias("file"), "user_id", "item_id", "rating", "rated_at"), f"{out_dir}/files")
+
+
 def _time_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     labelled = splits.chronological_split(current(spark, data_dir))
     train = labelled.where(F.col("split") == splits.TRAIN).select("user_id", "item_id", "rating")
@@ -188,6 +205,16 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str, out_dir: str |
     return evaluation.list_quality(lists, test, (catalogue_lists.PLAIN, catalogue_lists.ADJUSTED))
 
 
+def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres each user rates above or below their own mean."""
+    return genres.user_genre_profiles(current(spark, data_dir), read_table(spark, data_dir, ITEM_CATALOG))
+
+
+def top_items_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated items of every genre."""
+    return genres.genre_charts(current(spark, data_dir), read_table(spark, data_dir, ITEM_CATALOG))
+
+
 # Sketches and sampling
 
 

@@ -148,3 +148,42 @@ SELECT CAST(received_at AS DATE) AS day, count(*) AS n_rows,
        CAST(count_if(epoch_us(received_at) - epoch_us(rated_at) > 2592000000000) AS BIGINT) AS n_very_late,
        CAST(trunc(max(epoch_us(received_at) - epoch_us(rated_at)) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM ratings GROUP BY 1"""
+
+
+EXPORT_RATING_FILES_SQL = SPLIT + """
+SELECT CASE split WHEN 'train' THEN 'base' ELSE 'test' END AS file,
+       row_number() OVER (PARTITION BY split ORDER BY user_id, item_id) AS line_no,
+       concat_ws(chr(9), user_id, item_id,
+                 CASE WHEN rating = floor(rating) THEN CAST(CAST(rating AS BIGINT) AS VARCHAR) ELSE CAST(rating AS VARCHAR) END,
+                 epoch_us(rated_at) // 1000000) AS line
+FROM split"""
+
+RATING_HISTORY_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id, rated_at ORDER BY received_at DESC, rating DESC NULLS LAST) AS rn
+  FROM ratings WHERE rating IS NULL OR rating BETWEEN 1 AND 5
+), periods AS (
+  SELECT user_id, item_id, rating, rated_at AS valid_from,
+         lead(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS valid_to
+  FROM latest WHERE rn = 1
+)
+SELECT * FROM periods WHERE rating IS NOT NULL"""
+
+# Every catalogue item with each of its genres once.
+ITEM_GENRES = """
+ig AS (SELECT DISTINCT item_id, title, genre FROM (SELECT item_id, title, unnest(genres) AS genre FROM item_catalog) WHERE genre IS NOT NULL)"""
+
+USER_GENRE_PROFILES_SQL = "WITH " + CURRENT + "," + ITEM_GENRES + """,
+means AS (SELECT user_id, avg(rating) AS m FROM cur GROUP BY user_id)
+SELECT user_id, genre, count(*) AS n_ratings, avg((rating - m) / """ + _SCALE.format(x="rating", m="m") + """) AS mean_deviation
+FROM cur JOIN means USING (user_id) JOIN ig USING (item_id) GROUP BY user_id, genre"""
+
+TOP_ITEMS_BY_GENRE_SQL = "WITH " + CURRENT + "," + ITEM_GENRES + """,
+items AS (
+  SELECT item_id, count(*) AS n_ratings, (sum(rating) + 25 * (SELECT avg(rating) FROM cur)) / (count(*) + 25) AS score
+  FROM cur GROUP BY item_id
+), ranked AS (
+  SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, item_id) AS rank, item_id, title, n_ratings, score
+  FROM items JOIN ig USING (item_id)
+)
+SELECT * FROM ranked WHERE rank <= 10"""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.config import checkpoint_root
-from ratewise.operators import baseline, evaluation, stats
+from ratewise.operators import baseline, evaluation, genres, stats
 from ratewise.sources import rating_lines as rl
-from ratewise.sources.tables import RATING_LINES, read_table
+from ratewise.sources.tables import ITEM_CATALOG, RATING_LINES, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +230,12 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingested["ratings"]
 
 
+def predict_from_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the test file from each user's taste for the genres of an item."""
+    train, test = train_test(spark, data_dir)
+    return genres.predict_from_genres(parsed_once(spark, train), test, read_table(spark, data_dir, ITEM_CATALOG))
+
+
 # Whole jobs that write their results
 
 

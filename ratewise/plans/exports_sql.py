@@ -114,6 +114,9 @@ SELECT g.n_ratings, (SELECT count(*) FROM checked WHERE NOT ok) AS n_rejected, g
        (SELECT bool_and(abs(m - g.g) < 0.5) FROM i) AS all_close_items
 FROM g"""
 
+# The report written to a folder reads back as it was.
+WRITE_REPORT_SQL = STATISTICS_REPORT_SQL
+
 NORMALIZED_DEVIATIONS_SQL = "WITH " + BASELINE_FEATURES + """
 SELECT line_id, user_id, item_id, rating, user_mean, deviation FROM dev"""
 
@@ -217,3 +220,16 @@ counts AS (
          (SELECT count(*) FROM e JOIN pairs USING (user_id, item_id)) AS n_joined
 )
 SELECT n_truth, n_predictions, n_joined, n_truth = n_predictions AND n_truth = n_joined AS ok FROM counts"""
+
+
+PREDICT_FROM_GENRES_SQL = "WITH " + BASELINE_FEATURES + """,
+ig AS (SELECT DISTINCT item_id, genre FROM (SELECT item_id, unnest(genres) AS genre FROM item_catalog) WHERE genre IS NOT NULL),
+gd AS (SELECT user_id, genre, deviation AS z FROM dev JOIN ig USING (item_id)),
+common AS (SELECT genre, avg(z) AS a FROM gd GROUP BY genre),
+own AS (SELECT user_id, genre, sum(z) AS z, count(*) AS n FROM gd GROUP BY user_id, genre),
+liking AS (
+  SELECT line_id, avg((coalesce(own.z, 0) + 10 * coalesce(a, 0)) / (coalesce(own.n, 0) + 10)) AS d
+  FROM e JOIN ig USING (item_id) LEFT JOIN own USING (user_id, genre) LEFT JOIN common USING (genre) GROUP BY line_id
+), moved AS (SELECT line_id, user_id, item_id, m, coalesce(d, 0) AS d FROM feat LEFT JOIN liking USING (line_id))
+SELECT line_id, user_id, item_id, m + d * CASE WHEN m + d > m THEN 5 - m WHEN m + d < m THEN m - 1 ELSE 1 END AS prediction
+FROM moved"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ratewise.operators import baseline, evaluation, recommend, stats, timing
+from ratewise.operators import baseline, evaluation, recommend, splits, stats, timing
 from ratewise.sources import rating_lines as rl
 from ratewise.sources import rating_sheets as rs
 from ratewise.sources.reports import read_json_report, write_json_report
@@ -87,6 +87,33 @@ def ingest_sheets(spark: SparkSession, sheets: DataFrame, out_dir: str) -> dict[
     return {"sheets": rows, "quarantine": quarantine}
 
 
+def write_rating_files(ratings: DataFrame, out_dir: str) -> DataFrame:
+    """Publish ``ratings`` (file, user_id, item_id, rating, rated_at) as tab-separated text files.
+
+    Lines are in order of user and item.  Each file becomes a folder ``{out_dir}/file=<name>`` of parts whose names
+    sort in line order, so no task writes, sorts or counts a whole file.  Returns ``file, line_no, line``.
+    """
+    placed = splits.positions(rl.format_ratings(ratings), "file", ["user_id", "item_id"])
+    lines = placed.select("file", F.col("_pos").alias("line_no"), "line")
+    (
+        lines.repartitionByRange("file", "line_no")
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line")
+        .write.partitionBy("file")
+        .text(out_dir)
+    )
+    return lines
+
+
+def repair_sheets(spark: SparkSession, sheets: DataFrame, catalogue: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Read all rating sheets by the catalogue's titles; write the repaired rows and the quarantine."""
+    path = f"{out_dir.rstrip('/')}/sheets/run={uuid.uuid4().hex[:8]}"
+    schema = _write_split(rs.parse_by_title(sheets, catalogue), path)
+    rows = _read_split(spark, path, schema, True).select("user_id", "line_no", "item_id", "title", "rating", "repaired")
+    quarantine = _read_split(spark, path, schema, False).select("user_id", "line_no", "line", "reason")
+    return {"sheets": rows, "quarantine": quarantine}
+
+
 def statistics_report(spark: SparkSession, lines: DataFrame, out_dir: str,
                       expected_rows: dict[str, int] | None = None, overwrite: bool = False) -> DataFrame:
     """The statistics job: parse, validate, summarise, write JSON.

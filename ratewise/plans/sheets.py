@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import recommend
 from ratewise.plans.exports import all_ratings, parsed_once
 from ratewise.sources import rating_sheets as rs
-from ratewise.sources.tables import RATING_SHEETS, read_table
+from ratewise.sources.tables import ITEM_CATALOG, RATING_SHEETS, read_table
 
 # Popularity exponents compared by the exponent sweep.
 SWEEP_EXPONENTS = (0.0, 0.0625, 0.125, 0.25, 0.5, 1.0)
@@ -78,6 +78,15 @@ def ingest_rating_sheets(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest_sheets(spark, _sheets(spark, data_dir), out_dir)["sheets"]
 
 
+def repair_rating_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sheet rows of every user, read by the catalogue's titles where commas would spoil them."""
+    from ratewise.config import work_dir
+    from ratewise.plans.jobs import repair_sheets
+
+    out_dir = out_dir or work_dir(spark, "repair_rating_sheets")
+    return repair_sheets(spark, _sheets(spark, data_dir), read_table(spark, data_dir, ITEM_CATALOG), out_dir)["sheets"]
+
+
 # One target user against the rating exports
 
 

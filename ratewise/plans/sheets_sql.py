@@ -134,3 +134,30 @@ sweep AS (
          item_id, score FROM sweep
 )
 SELECT * FROM ranked WHERE rank <= 5"""
+
+
+# Lines that go on with the exact title of the catalogue item they name are read by it, all others as they are.
+REPAIR_RATING_SHEETS_SQL = "WITH " + SHEET_LINES + r""",
+parts AS (
+  SELECT user_id, line_no, regexp_replace(line[:strpos(line, ',') - 1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS head,
+         regexp_replace(line[strpos(line, ',') + 1:], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
+  FROM rating_sheets WHERE contains(line, ',')
+), titles AS (
+  SELECT item_id, regexp_replace(title, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS title FROM item_catalog
+), guided AS (
+  SELECT user_id, line_no, item_id, title, body[length(title) + 1:] AS rest
+  FROM parts JOIN titles ON regexp_full_match(head, '[+-]?[0-9]+') AND TRY_CAST(head AS BIGINT) = item_id
+  WHERE starts_with(body, title) AND regexp_matches(body[length(title) + 1:], '^[\x00-\x20]*(,|$)')
+), rated AS (
+  SELECT *, regexp_replace(rest, '^[,\x00-\x20]+|[,\x00-\x20]+$', '', 'g') AS stated FROM guided
+), read AS (
+  SELECT user_id, line_no, item_id, title, TRY_CAST(stated AS DOUBLE) AS rating FROM rated
+  WHERE stated = '' OR (regexp_full_match(stated, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                        AND TRY_CAST(stated AS DOUBLE) BETWEEN 1 AND 5)
+)
+SELECT r.*, NOT EXISTS (
+         FROM sheet s WHERE s.user_id = r.user_id AND s.line_no = r.line_no AND s.title IS NOT DISTINCT FROM r.title
+                        AND s.rating IS NOT DISTINCT FROM r.rating) AS repaired
+FROM read r
+UNION ALL
+SELECT s.*, false FROM sheet s WHERE NOT EXISTS (FROM guided g WHERE g.user_id = s.user_id AND g.line_no = s.line_no)"""

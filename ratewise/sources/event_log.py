@@ -14,7 +14,7 @@ the shuffle and a hot item or a heavy user never forms one large group
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.scores import HIGH, LOW
@@ -66,6 +66,24 @@ def rejected_events(ratings: DataFrame, lo: float = LOW, hi: float = HIGH) -> Da
     return ratings.where(~usable(lo=lo, hi=hi)).withColumn("reason", reason)
 
 
+def rating_periods(ratings: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
+    """The period for which each rating was valid: ``user_id, item_id, rating, valid_from, valid_to``.
+
+    A rating is valid from its ``rated_at`` until the pair's next event; ``valid_to`` is null while it is the
+    current one.  A cleared (null) rating ends the period before it and has none itself.  Off-scale ratings are
+    ignored, and of events of one pair and time the latest received counts, then the highest rating.  So at any
+    time ``t`` the rows with ``valid_from <= t`` and a ``valid_to`` that is null or later hold the ratings of ``t``.
+    """
+    r = F.col("rating")
+    events = ratings.where(r.isNull() | ((r >= lo) & (r <= hi)))
+    latest = events.groupBy(*PAIR, "rated_at").agg(F.max(F.struct("received_at", "rating")).alias("_w"))
+    following = F.lead("rated_at").over(Window.partitionBy(*PAIR).orderBy("rated_at"))
+    return (
+        latest.select(*PAIR, F.col("_w.rating").alias("rating"), F.col("rated_at").alias("valid_from"), following.alias("valid_to"))
+        .where(F.col("rating").isNotNull())
+    )
+
+
 def quality_report(ratings: DataFrame, catalog: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Counts of each kind of defect in the event log, as one row.
 

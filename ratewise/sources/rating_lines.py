@@ -105,6 +105,16 @@ def read_ratings(lines: DataFrame, strict: bool = False, keep_time: bool = False
     return rows.select(*cols)
 
 
+def format_ratings(ratings: DataFrame) -> DataFrame:
+    """``ratings`` with a column ``line``: user, item, rating and epoch seconds (rounded down), joined by tabs.
+
+    A whole rating has no decimal point, any other is the shortest decimal that reads back as the same number.
+    """
+    r = F.col("rating")
+    text = F.when(r == F.floor(r), r.cast("bigint").cast("string")).otherwise(r.cast("string"))
+    return ratings.withColumn("line", F.concat_ws("\t", "user_id", "item_id", text, F.unix_seconds("rated_at")))
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected lines as ``line_id, file, line, reason``."""
     return (

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.scores import HIGH, LOW
-from ratewise.functions.text import is_decimal_text, is_integer_text, strip_controls
+from ratewise.functions.text import EDGE_CONTROLS, is_decimal_text, is_integer_text, strip_controls
 
 REASON_ITEM = "item id is not an integer"
 REASON_BLANK = "rated line with a blank rating"
@@ -66,6 +66,44 @@ def parse_sheet_lines(sheets: DataFrame, lo: float = LOW, hi: float = HIGH) -> D
     return typed.select("user_id", "line_no", "line", "item_id", "title", "rating", "rated", reason.alias("reason"))
 
 
+def parse_by_title(sheets: DataFrame, catalogue: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
+    """Parse sheet lines with the help of the catalogue's titles, so commas in titles do no harm.
+
+    A line whose first field is the id of a catalogue item (``item_id, title``; each id once) and whose text goes
+    on with that item's exact title is read by it: what follows the title, apart from commas and edge controls, is
+    the rating, and nothing makes a candidate.  Every other line reads as in :func:`parse_sheet_lines`.
+
+    Returns ``user_id, line_no, line, item_id, title, rating, repaired, reason``; ``reason`` is null for an accepted
+    line, and ``repaired`` tells that the plain format rejects it or gives another title or rating.
+    """
+    comma = F.instr("line", ",")
+    head = strip_controls(F.when(comma > 0, F.substring("line", F.lit(1), comma - 1)))
+    lines = parse_sheet_lines(sheets, lo, hi).select(
+        "*",
+        F.when(is_integer_text(head), head.try_cast("bigint")).alias("_id"),
+        strip_controls(F.substring("line", comma + 1, F.length("line"))).alias("_body"),
+    )
+    titles = catalogue.select(F.col("item_id").alias("_id"), strip_controls(F.col("title")).alias("_title"))
+    rest = F.substring("_body", F.length("_title") + 1, F.length("_body"))
+    matched = lines.join(titles, "_id", "left").withColumn("_rest", F.when(F.startswith("_body", "_title"), rest))
+    by_title = F.coalesce(F.col("_rest").rlike(r"^[\x00-\x20]*(,|\z)"), F.lit(False))
+    stated = F.trim("_rest", F.lit("," + EDGE_CONTROLS))
+    read = matched.select(
+        "*", by_title.alias("_by_title"), stated.alias("_stated"), F.when(is_decimal_text(stated), stated.try_cast("double")).alias("_rating")
+    )
+    wrong = (
+        F.when(F.col("_stated") == "", None)
+        .when(F.col("_rating").isNull(), F.lit(REASON_RATING))
+        .when((F.col("_rating") < lo) | (F.col("_rating") > hi), F.lit(REASON_RANGE))
+    )
+    pick = lambda found, plain: F.when(F.col("_by_title"), found).otherwise(F.col(plain)).alias(plain)
+    same = F.col("reason").isNull() & F.col("title").eqNullSafe(F.col("_title")) & F.col("rating").eqNullSafe(F.col("_rating"))
+    return read.select(
+        "user_id", "line_no", "line", pick(F.col("_id"), "item_id"), pick(F.col("_title"), "title"), pick(F.col("_rating"), "rating"),
+        (F.col("_by_title") & wrong.isNull() & ~same).alias("repaired"), pick(wrong, "reason"),
+    )
+
+
 # Report columns counting each rejection reason.
 REASON_COLUMNS = (
     ("rejected_item_id", REASON_ITEM),

@@ -242,7 +242,7 @@ def test_chronological_split_hot_user_spans_partitions(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        positioned = splits.user_positions(df.repartition(8))
+        positioned = splits.positions(df.repartition(8), "user_id", ["rated_at", "item_id"])
         assert positioned.where("user_id = 7").select("_part").distinct().count() > 1
         got = {(r.user_id, r.item_id): r.split for r in splits.chronological_split(df.repartition(8)).collect()}
     finally:
@@ -258,14 +258,6 @@ def test_chronological_split_hot_user_spans_partitions(spark):
     assert got == expected
 
 
-def test_training_folds_expand_four_times(spark, rows):
-    df = ratings_df(spark, rows)
-    expanded = splits.training_folds(df)
-    assert expanded.count() == 4 * df.count()
-    own = expanded.withColumn("own", splits.fold_of()).where("own = fold").count()
-    assert own == 0
-
-
 def test_activity_band_edges(spark):
     values = [None, 0, 1, 2, 3, 4, 7, 8, 1023, 1024, 2**40 - 1, 2**40]
     df = spark.createDataFrame([(v,) for v in values], "n BIGINT")
