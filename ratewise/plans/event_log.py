@@ -23,6 +23,7 @@ from ratewise.operators import (
     genres,
     merge,
     model_store,
+    similar_titles,
     similarity,
     sketches,
     splits,
@@ -215,6 +216,11 @@ def top_items_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_charts(current(spark, data_dir), read_table(spark, data_dir, ITEM_CATALOG))
 
 
+def find_duplicate_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of catalogue items that may be one item entered twice."""
+    return similar_titles.find_duplicate_items(read_table(spark, data_dir, ITEM_CATALOG))
+
+
 # Sketches and sampling
 
 

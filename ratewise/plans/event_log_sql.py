@@ -187,3 +187,26 @@ items AS (
   FROM items JOIN ig USING (item_id)
 )
 SELECT * FROM ranked WHERE rank <= 10"""
+
+STREAM_RATING_BURSTS_SQL = """
+WITH ev AS (SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings),
+breaks AS (
+  SELECT *, coalesce(rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) > INTERVAL 30 MINUTE, false) AS new FROM ev
+), numbered AS (
+  SELECT *, count_if(new) OVER (PARTITION BY user_id ORDER BY rated_at) AS burst FROM breaks
+)
+SELECT user_id, min(rated_at) AS burst_start, max(rated_at) AS burst_end, count(*) AS n_events, count(DISTINCT item_id) AS n_items
+FROM numbered GROUP BY user_id, burst HAVING count(*) >= 2"""
+
+FIND_DUPLICATE_ITEMS_SQL = r"""
+WITH words AS (
+  SELECT item_id, released, unnest(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{N}]+')) AS word FROM item_catalog
+), named AS (
+  SELECT * FROM words WHERE item_id IN (SELECT item_id FROM words WHERE word <> 'unknown')
+), pieces AS (
+  SELECT DISTINCT item_id, released, (' ' || word || ' ')[i:i + 2] AS piece FROM named, unnest(range(1, length(word) + 1)) AS t(i)
+), sized AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS n FROM pieces)
+SELECT a.item_id, b.item_id AS other_id, count(*) / (any_value(a.n) + any_value(b.n) - count(*)) AS similarity,
+       abs(any_value(b.released) - any_value(a.released)) AS days_apart
+FROM sized a JOIN sized b ON a.piece = b.piece AND a.item_id < b.item_id
+GROUP BY a.item_id, b.item_id HAVING count(*) >= 0.8 * (any_value(a.n) + any_value(b.n) - count(*))"""

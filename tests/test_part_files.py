@@ -7,6 +7,7 @@ import os
 import pytest
 
 from ratewise.plans import jobs, streams
+from ratewise.streaming.sources import RATINGS_SCHEMA
 
 LINES = "line_id BIGINT, file STRING, line STRING"
 
@@ -106,3 +107,22 @@ def test_arrival_streams_count_every_row_of_files_out_of_order(spark, data_root,
         wanted = spark.sql(sql)
         got = job(spark, scratch, f"{scratch}/{job.__name__}").select(wanted.columns)
         assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_late_events_extend_and_join_bursts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams._stream, "__defaults__", (1,))
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
+    event = lambda minute, item=1, rating=3.0, user=1: (user, item, rating, start + dt.timedelta(minutes=minute), start, "web")
+    files = [
+        [event(0), event(60), event(61, 2), event(61, 2), event(500), event(0, user=2)],
+        [event(30), event(90, 1, None), event(91, rating=9.0), event(530, 2), event(561)],  # joins the first three
+        [event(0), event(30), event(30, rating=4.0)],
+    ]
+    for i, rows in enumerate(files):
+        frame = spark.createDataFrame(rows, RATINGS_SCHEMA).toPandas()
+        os.makedirs(f"{scratch}/ratings.parquet", exist_ok=True)
+        frame.to_parquet(f"{scratch}/ratings.parquet/{i}.parquet", coerce_timestamps="us", index=False)
+        bursts = streams.stream_rating_bursts(spark, scratch, f"{scratch}/out")  # resumes after each file
+    minutes = lambda t: (t - start.replace(tzinfo=None)).total_seconds() / 60
+    got = sorted((r.user_id, minutes(r.burst_start), minutes(r.burst_end), r.n_events, r.n_items) for r in bursts.collect())
+    assert got == [(1, 0.0, 91.0, 7, 2), (1, 500.0, 530.0, 2, 2)]
