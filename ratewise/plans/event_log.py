@@ -23,6 +23,7 @@ from ratewise.operators import (
     genres,
     merge,
     model_store,
+    over_time,
     similar_titles,
     similarity,
     sketches,
@@ -120,6 +121,11 @@ def evaluate_on_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_methods(train, test)
 
 
+def evaluate_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each predictor by month, with every rating predicted from earlier ones only."""
+    return over_time.evaluate_over_time(current(spark, data_dir))
+
+
 def cross_validated_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossval.cross_validated_mae(current(spark, data_dir))
 

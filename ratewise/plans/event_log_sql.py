@@ -210,3 +210,21 @@ SELECT a.item_id, b.item_id AS other_id, count(*) / (any_value(a.n) + any_value(
        abs(any_value(b.released) - any_value(a.released)) AS days_apart
 FROM sized a JOIN sized b ON a.piece = b.piece AND a.item_id < b.item_id
 GROUP BY a.item_id, b.item_id HAVING count(*) >= 0.8 * (any_value(a.n) + any_value(b.n) - count(*))"""
+
+_EARLIER = "ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+
+EVALUATE_OVER_TIME_SQL = "WITH " + CURRENT + f""",
+a AS (SELECT *, avg(rating) OVER ({_EARLIER}) AS g FROM cur),
+b AS (
+  SELECT *, coalesce(avg(rating) OVER (PARTITION BY user_id {_EARLIER}), g) AS m,
+         coalesce(avg(rating) OVER (PARTITION BY item_id {_EARLIER}), g) AS q
+  FROM a
+), c AS (SELECT *, (rating - m) / {_SCALE.format(x="rating", m="m")} AS z FROM b),
+d AS (SELECT *, coalesce(avg(z) OVER (PARTITION BY item_id {_EARLIER}), g) AS d FROM c),
+p AS (
+  SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, rating, g AS global, m AS per_user, q AS per_item,
+         m + d * {_SCALE.format(x="m + d", m="m")} AS baseline
+  FROM d WHERE g IS NOT NULL
+)
+SELECT month, method, count(*) AS n_ratings, avg(abs(rating - p)) AS mae
+FROM p UNPIVOT (p FOR method IN (global, per_user, per_item, baseline)) GROUP BY month, method"""
