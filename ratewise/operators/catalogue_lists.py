@@ -29,10 +29,10 @@ LISTS = "user_id BIGINT, list STRING, rank INT, item_id BIGINT, title STRING, sc
 PLAIN, ADJUSTED = "plain", "adjusted"
 
 #: Depth that suffices for most users, and its growth for those who have rated too many contenders.
-FIRST_DEPTH, DEPTH_GROWTH = 64, 8
+FIRST_DEPTH, DEPTH_GROWTH = 16, 8
 
-#: Users times contenders scored at once.
-TILE = 1 << 20
+#: Users times contenders scored at once, and by one task.
+TILE, TASK = 1 << 20, 1 << 23
 
 
 def contenders(deviation: np.ndarray, n_ratings: np.ndarray, item_id: np.ndarray, depth: int) -> np.ndarray:
@@ -99,9 +99,12 @@ def _best_lists(users: DataFrame, items: pa.Table, k: int) -> DataFrame:
             ):
                 keys = np.where(allowed, scores.round(TIE_DECIMALS), -np.inf)
                 keys[taken] = -np.inf
-                best = np.argsort(-keys, axis=1, kind="stable")[:, :k]  # items are in order of id, so ties are too
-                user, place = np.nonzero(np.take_along_axis(keys, best, axis=1) > -np.inf)
-                item = best[user, place]
+                least = np.partition(keys, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+                user, item = np.nonzero((keys >= least) & (keys > -np.inf))
+                order = np.lexsort((item, -keys[user, item], user))  # items are in order of id, so ties are too
+                user, item = user[order], item[order]
+                place = np.arange(len(user)) - np.searchsorted(user, user)
+                user, item, place = (x[place < k] for x in (user, item, place))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(user)), pa.array([name] * len(user), pa.string()), pa.array(place + 1, pa.int32()),
@@ -110,7 +113,9 @@ def _best_lists(users: DataFrame, items: pa.Table, k: int) -> DataFrame:
                     ["user_id", "list", "rank", "item_id", "title", "score"],
                 )
 
-    return users.select("user_id", "user_mean", "rated").mapInArrow(rank, LISTS)
+    # Little data makes much work here, so tasks are cut by the number of scores.
+    tasks = -(-users.count() * len(items) // TASK)
+    return users.select("user_id", "user_mean", "rated").repartition(max(1, tasks)).mapInArrow(rank, LISTS)
 
 
 def recommend_catalogue(ratings: DataFrame, catalogue: DataFrame, out_dir: str, users: DataFrame | None = None,

@@ -2,9 +2,9 @@
 
 A title is the set of all pieces of three letters of its words.  Two sets with a similarity of at least
 ``t`` share a piece among the rarest ``n - ceil(t * n) + 1`` of each, so only these few pieces are compared:
-rare ones, which few titles have in common.  Where a rare piece is still shared by many titles, its titles are
-compared only with those of a matching number of pieces, and titles with equal sets are treated as one until
-the end, so a title that occurs a thousand times is compared once.
+rare ones, which few titles have in common.  Two titles are compared in full only if enough pieces follow the
+one in common, and titles with equal sets are treated as one until the end, so a title that occurs a thousand
+times is compared once.
 """
 
 from __future__ import annotations
@@ -48,10 +48,12 @@ def _similar_sets(sets: DataFrame, least: float) -> DataFrame:
     )
     # The small addend keeps rounding errors from cutting the prefix short.
     prefix = F.col("n") - F.ceil(F.col("n") * F.lit(least) - 1e-9).cast("int") + 1
-    rare = ordered.select("key", "n", F.explode(F.slice("pieces", F.lit(1), prefix)).alias("rare")).select("key", "n", "rare.piece")
-    other = rare.select(F.col("key").alias("b"), F.col("n").alias("n_b"), "piece")
-    sizes = (F.col("n_b") >= F.col("n") * F.lit(least) - 1e-9) & (F.col("n") >= F.col("n_b") * F.lit(least) - 1e-9)
-    pairs = rare.withColumnRenamed("key", "a").join(other, "piece").where((F.col("a") < F.col("b")) & sizes).select("a", "b").distinct()
+    rare = ordered.select("key", "n", F.posexplode(F.slice("pieces", F.lit(1), prefix)).alias("at", "rare"))
+    rare = rare.select("key", "rare.piece", "n", (F.col("n") - F.col("at")).alias("left"))
+    other = rare.toDF("b", "piece", "n_b", "left_b")
+    # From the first piece in common on, each title must have enough pieces left to reach the similarity.
+    enough = F.least("left", "left_b") >= (F.col("n") + F.col("n_b")) * F.lit(least / (1 + least)) - 1e-9
+    pairs = rare.withColumnRenamed("key", "a").join(other, "piece").where((F.col("a") < F.col("b")) & enough).select("a", "b").distinct()
     side = lambda name: sets.select(F.col("key").alias(name), F.col("pieces").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     similarity = shared / (F.size("of_a") + F.size("of_b") - shared)

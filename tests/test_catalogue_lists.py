@@ -53,7 +53,7 @@ def dense():
     return rows, [(i, f"Title {i}") for i in range(3, n + 4)]
 
 
-@pytest.mark.parametrize("depth", [6, 64])
+@pytest.mark.parametrize("depth", [6, 16])
 def test_lists_equal_those_from_all_pairs(spark, scratch, dense, depth, monkeypatch):
     monkeypatch.setattr(catalogue_lists, "FIRST_DEPTH", depth)
     monkeypatch.setattr(catalogue_lists, "DEPTH_GROWTH", 2)
