@@ -74,23 +74,44 @@ def test_repeated_bytes_in_odd_and_empty_tables(corpus, odd_rows):
     assert repeated_bytes.drop_repeated_bytes(corpus([])).count() == 0
 
 
+def without_repeated_runs(rows, min_words=3):
+    """Texts without the lines that lie in a run of 1, 2, 4, ... lines which occurs before and has enough words."""
+    texts = [[(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip()] for _, text in rows]
+    seen, gone = set(), set()
+    for depth in (1, 2, 4, 8, 16):
+        for doc, lines in enumerate(texts):
+            for at in range(len(lines) - depth + 1):
+                run = tuple(line for _, line in lines[at : at + depth])
+                if run in seen and sum(any(c.isalpha() for c in w) for line in run for w in line.split()) >= min_words:
+                    gone |= {(doc, i) for i, _ in lines[at : at + depth]}
+                seen.add(run)
+    return [(i, text and "\n".join(x for n, x in enumerate(text.split("\n")) if (doc, n) not in gone)) for doc, (i, text) in enumerate(rows)]
+
+
 def test_later_copies_of_line_runs_go(corpus):
-    rows = [(1, "a b\nc d\ne f"), (2, "new\na b\n\nc d"), (3, "c d"), (4, " ".join(["long"] * 20)), (5, "x\n" + " ".join(["long"] * 20)), (6, None)]
-    texts = {r.doc_id: (r.text, r.n_removed_lines) for r in line_runs.drop_repeated_lines(corpus(rows)).collect()}
-    assert texts == {1: (rows[0][1], 0), 2: ("new\n", 2), 3: ("c d", 0), 4: (rows[3][1], 0), 5: ("x", 1), 6: (None, 0)}
+    draw = random.Random(7)
+    kinds = ["}", "Yes.", "No.", "  return x", "All rights are reserved", "Contact us by mail", "", "1 2 3 4", "one two", "über café là"]
+    rows = [(i, "\n".join(draw.choice(kinds) if draw.random() < 0.8 else f"unique line {draw.random()}" for _ in range(draw.randint(1, 14)))) for i in range(60)]
+    rows += [(70, rows[3][1]), (71, None), (72, rows[5][1] + "\n" + rows[3][1])]
+    got = [(r.doc_id, r.text) for r in line_runs.drop_repeated_lines(corpus(rows)).orderBy("doc_id").collect()]
+    assert got == without_repeated_runs(rows)
+
+
+def test_short_lines_stay_but_repeated_notices_go(corpus):
+    # Made-up code and dialogues that share short lines, and a notice under all of them.
+    notice = "This notice stands everywhere.\nOK"
+    own = [f"void f{i}() {{\n  call{i}();\n}}\nDo you like number {i}?\nYes.\nThat was {i}." for i in range(6)]
+    rows = line_runs.drop_repeated_lines(corpus([(i, f"{text}\n{notice}") for i, text in enumerate(own)])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"{own[0]}\n{notice}", *own[1:]]
 
 
-def test_later_copies_of_single_lines_go(corpus):
-    notice, short = "All rights reserved.", "Read on"
-    rows = [(i, f"own {i}\n{notice}\nmore {i}\n{short}\nend {i}") for i in range(5)]
-    rows += [(5, "rare\nfirst"), (6, "rare\nsecond"), (6, "rare\nsecond"), (6, "rare\nsecond"), (None, notice)]
-    texts = [(r.doc_id, r.text) for r in line_runs.drop_repeated_lines(corpus(rows)).collect()]
-    expected = [(None, notice), *((i, f"own {i}\nmore {i}" + (f"\n{short}" if i == 0 else "") + f"\nend {i}") for i in range(5)), *rows[5:9]]
-    assert sorted(texts, key=str) == sorted(expected, key=str)
+def test_columns_of_any_name_pass_line_removal(spark):
+    docs = spark.createDataFrame([(1, "a b c", 1, 2, 3, 4), (2, "a b c", 1, 2, 3, 4)], "doc_id INT, text STRING, rows INT, digest INT, doc INT, n_removed_lines INT")
+    assert [tuple(r) for r in line_runs.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [(1, "a b c", 1, 2, 3, 0), (2, "", 1, 2, 3, 1)]
 
 
 def test_line_runs_in_odd_and_empty_tables(corpus, odd_rows):
-    assert line_runs.drop_repeated_lines(corpus(odd_rows), min_lines=3).count() == len(odd_rows)
+    assert line_runs.drop_repeated_lines(corpus(odd_rows)).count() == len(odd_rows)
     assert line_runs.drop_repeated_lines(corpus([])).count() == 0
 
 
