@@ -8,21 +8,13 @@ associative, commutative and idempotent; so merging the log at once, in
 arrival-ordered batches, or re-merging a batch after a crash all give the
 same table.
 
-The persistent table keeps the winning event of every pair, deletions
-included (as tombstones with a null rating), so that a late, older event
-cannot resurrect a deleted pair.  A merge adds one folder ``v=<n>`` with the
-winners of its batch only, so it costs as much as the batch.  Every
-``DELTAS`` merges the folder holds the whole table instead (``v=<n>-whole``).
-Readers take the newest whole folder and those after it in one scan.  Only
-folders with a ``_SUCCESS`` marker count, so a merge that stops half way
-leaves the table as it was.  Folders before the newest whole one are no
-longer read and may be removed.
+The persistent table is an ordinary folder of Parquet files to which every batch appends its winners,
+deletions included (a null rating), so that a late, older event cannot resurrect a deleted pair.  Readers take
+the winners of all batches in one aggregation.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +24,6 @@ from ratewise.sources.event_log import PAIR
 STATE_COLUMNS = ["user_id", "item_id", "rated_at", "received_at", "rating"]
 STATE_SCHEMA = "user_id BIGINT, item_id BIGINT, rated_at TIMESTAMP, received_at TIMESTAMP, rating DOUBLE"
 
-#: Merges between two folders that hold the whole table.
-DELTAS = 16
-
 
 def mergeable(events: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
     """Events that take part in the merge: null ratings (deletions) and ratings in range."""
@@ -63,52 +52,11 @@ def merge_events(events: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFr
     return current_view(winners(mergeable(events, lo, hi)))
 
 
-class CurrentRatingsTable:
-    """A persistent current-ratings table under ``path``, updated by ``merge``."""
-
-    _VERSION = re.compile(r"^v=(\d+)(-whole)?$")
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _folders(self, complete: bool = True) -> dict[int, str]:
-        """Version number to folder name, oldest first; only those with a ``_SUCCESS`` marker when ``complete``."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        root = path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
-        found = {int(m[1]): m[0] for m in map(self._VERSION.match, sorted(names)) if m}
-        return {v: n for v, n in found.items() if not complete or fs.exists(path(f"{self.path}/{n}/_SUCCESS"))}
-
-    def versions(self, complete: bool = True) -> list[int]:
-        """Version numbers, oldest first; only those with a ``_SUCCESS`` marker when ``complete``."""
-        return list(self._folders(complete))
-
-    def _live(self) -> list[str]:
-        """Folders that make up the table: the newest whole one and those after it."""
-        names = list(self._folders().values())
-        whole = max((i for i, n in enumerate(names) if n.endswith("-whole")), default=0)
-        return names[whole:]
-
-    def _state(self, live: list[str]) -> DataFrame:
-        if not live:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        rows = self.spark.read.schema(STATE_SCHEMA).parquet(*(f"{self.path}/{n}" for n in live))
-        return rows if len(live) == 1 else winners(rows)
-
-    def state(self) -> DataFrame:
-        """Winning event of every pair, tombstones included (empty before the first merge)."""
-        return self._state(self._live())
-
-    def current(self) -> DataFrame:
-        return current_view(self.state())
-
-    def merge(self, events: DataFrame, lo: float = LOW, hi: float = HIGH) -> int:
-        """Merge a batch of events; returns the new version number."""
-        version = max(self.versions(complete=False), default=-1) + 1
-        rows, live, name = mergeable(events, lo, hi), self._live(), f"v={version:010d}"
-        if len(live) >= DELTAS:
-            rows, name = self._state(live).unionByName(rows), f"{name}-whole"
-        winners(rows).write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        return version
+def merge_batch(events: DataFrame, path: str, lo: float = LOW, hi: float = HIGH) -> None:
+    """Merge a batch of events into the table under ``path``; merging it again changes nothing."""
+    winners(mergeable(events, lo, hi)).write.mode("append").parquet(path)
+
+
+def merged_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """The current ratings of all batches merged under ``path``."""
+    return current_view(winners(spark.read.schema(STATE_SCHEMA).parquet(path)))

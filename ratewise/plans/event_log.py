@@ -8,6 +8,7 @@ in [1, 5], and per (user, item) the latest event (``rated_at``, then
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,9 @@ def rating_statistics_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_rating_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the whole log into a persistent current-ratings table and return its live pairs."""
-    table = merge.CurrentRatingsTable(spark, out_dir or work_dir(spark, "merge_rating_events"))
-    table.merge(events(spark, data_dir))
-    return table.current()
+    out_dir = out_dir or work_dir(spark, "merge_rating_events")
+    merge.merge_batch(events(spark, data_dir), out_dir)
+    return merge.merged_ratings(spark, out_dir)
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +136,13 @@ def cross_validated_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _models_of(spark: SparkSession, data_dir: str) -> str:
     """Folder for models fitted on exactly the present files of ``ratings``."""
-    files = events(spark, data_dir).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
-    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0] or 0
-    return f"{checkpoint_root(spark)}/ratewise/baseline_models/{int(total) % 2**64:016x}"
+    hadoop, described = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, []
+    for file in events(spark, data_dir).inputFiles():
+        path = hadoop(spark.sparkContext._jvm.java.net.URI(file))
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        described.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+    digest = hashlib.sha256("\n".join(sorted(described)).encode()).hexdigest()
+    return f"{checkpoint_root(spark)}/ratewise/baseline_models/{digest[:16]}"
 
 
 def fit_baseline_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,12 +176,19 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str |
 # Recommendations for every sheet
 
 
+def _stored_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """``U`` as ``user_id, item_id, rating``, reduced from the log once for jobs that read it several times."""
+    path = f"{out_dir.rstrip('/')}/ratings/{uuid.uuid4().hex[:8]}"
+    current(spark, data_dir).select("user_id", "item_id", "rating").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def recommend_all_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          batches: int | None = None) -> DataFrame:
     from ratewise.plans.jobs import recommend_all_sheets as run
 
     out_dir = out_dir or work_dir(spark, "recommend_all_sheets")
-    base = current(spark, data_dir).select("user_id", "item_id", "rating")
+    base = _stored_ratings(spark, data_dir, out_dir)
     return run(spark, base, read_table(spark, data_dir, RATING_SHEETS), out_dir, popular=False, batches=batches)
 
 
@@ -187,7 +197,7 @@ def recommend_popular_all_sheets(spark: SparkSession, data_dir: str, out_dir: st
     from ratewise.plans.jobs import recommend_all_sheets as run
 
     out_dir = out_dir or work_dir(spark, "recommend_popular_all_sheets")
-    base = current(spark, data_dir).select("user_id", "item_id", "rating")
+    base = _stored_ratings(spark, data_dir, out_dir)
     return run(spark, base, read_table(spark, data_dir, RATING_SHEETS), out_dir, popular=True, batches=batches)
 
 
@@ -197,8 +207,7 @@ def recommend_popular_all_sheets(spark: SparkSession, data_dir: str, out_dir: st
 def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top five unrated catalogue items of every user in ``U``, plain and popularity-adjusted."""
     out_dir = (out_dir or work_dir(spark, "recommend_all_users")).rstrip("/")
-    current(spark, data_dir).select("user_id", "item_id", "rating").write.parquet(f"{out_dir}/ratings")
-    ratings = spark.read.parquet(f"{out_dir}/ratings")
+    ratings = _stored_ratings(spark, data_dir, out_dir)
     return catalogue_lists.recommend_catalogue(ratings, read_table(spark, data_dir, ITEM_CATALOG), out_dir)
 
 

@@ -86,40 +86,15 @@ def test_merge_at_once(log):
 def test_merge_in_batches_is_order_free_and_idempotent(spark, log, scratch):
     whole = sorted(tuple(r) for r in merge.merge_events(log).collect())
     rows = LOG[::-1]
-    table = merge.CurrentRatingsTable(spark, f"{scratch}/current")
+    path = f"{scratch}/current"
     for start in range(0, len(rows), 4):
         batch = spark.createDataFrame(rows[start:start + 4], SCHEMA)
-        table.merge(batch)
-        table.merge(batch)  # replay after a restart
-    assert sorted(tuple(r) for r in table.current().collect()) == whole
+        merge.merge_batch(batch, path)
+        merge.merge_batch(batch, path)  # replay after a restart
+    assert sorted(tuple(r) for r in merge.merged_ratings(spark, path).collect()) == whole
     # a late event older than the stored deletion does not resurrect the pair
-    table.merge(spark.createDataFrame([(1, 11, 5.0, at(6), at(500), "web")], SCHEMA))
-    assert (1, 11) not in as_dict(table.current())
-    assert table.versions() == list(range(len(table.versions())))
-
-
-def test_merges_write_their_batch_and_now_and_then_the_whole_table(spark, scratch, monkeypatch):
-    monkeypatch.setattr(merge, "DELTAS", 3)
-    table = merge.CurrentRatingsTable(spark, f"{scratch}/t")
-    for user in range(8):
-        table.merge(spark.createDataFrame([(user, 1, 3.0, at(user), at(user), "web")], SCHEMA))
-    rows = {name: spark.read.parquet(f"{scratch}/t/{name}").count() for name in sorted(os.listdir(f"{scratch}/t"))}
-    assert list(rows.values()) == [1, 1, 1, 4, 1, 1, 7, 1]
-    assert [name.endswith("-whole") for name in rows] == [n in (4, 7) for n in rows.values()]
-    assert sorted(r.user_id for r in table.current().collect()) == list(range(8))
-
-
-def test_half_written_version_is_ignored(spark, log, scratch):
-    table = merge.CurrentRatingsTable(spark, f"{scratch}/t")
-    table.merge(log)
-    before = sorted(tuple(r) for r in table.current().collect())
-    # a version folder without its _SUCCESS marker, as left by a stopped merge
-    log.limit(1).write.parquet(f"{scratch}/t/v=0000000001")
-    os.remove(f"{scratch}/t/v=0000000001/_SUCCESS")
-    assert sorted(tuple(r) for r in table.current().collect()) == before
-    table.merge(log)
-    assert table.versions()[-1] == 2
-    assert sorted(tuple(r) for r in table.current().collect()) == before
+    merge.merge_batch(spark.createDataFrame([(1, 11, 5.0, at(6), at(500), "web")], SCHEMA), path)
+    assert (1, 11) not in as_dict(merge.merged_ratings(spark, path))
 
 
 def test_usable_filter(spark):
