@@ -2,8 +2,8 @@
 
 The model labels each word as outside a secret, its begin or its inside.  Evidence is the shape of
 the word and of both neighbours, plus two traits of the whole text.  It learns from words that the
-patterns mark in a bounded sample, so it also finds what looks and stands like a secret but fits no
-pattern.
+patterns mark in a bounded sample.  Every such place is also shown with the key word and the sign before
+the value hidden, so the model learns what the values look like and finds secrets that fit no pattern.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ HEX = re.compile("[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "model")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
+#: Where letters of one case, or digits, follow another kind, as they keep doing in random keys.
+CHANGE = re.compile("(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 OUTSIDE, BEGIN, INSIDE = range(3)
 KEY_WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 #: Words in a training window, and shape features of a word (bits of an integer).
 WINDOW = 21
-SHAPES = 15
+SHAPES = 16
 REMEMBERED = 1_000_000
 
 
@@ -70,6 +72,7 @@ class Shapes(dict):
             '"' in word or "'" in word,
             not digits and not letters,
             digits >= 1 and len(re.findall("[0-9]+", core)) >= 3,
+            len(CHANGE.findall(core)) >= 4,
         )
         self[raw] = bits = sum(1 << i for i, test in enumerate(tests) if test)
         return bits
@@ -169,30 +172,43 @@ def decode(model: Model, shapes: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _windows(text: str, chosen: int) -> Iterator[tuple[list[int], list[int], int]]:
-    """Training windows of a text: one around each pattern match and one at a chosen word."""
+def _windows(text: str, chosen: int) -> Iterator[tuple[list[int], list[int], int, bool]]:
+    """Training windows of a text: one at a chosen word, and two around each pattern match.
+
+    The second shows the match without the key word and sign before its value.  The last field tells windows
+    around matches.
+    """
     places = [m.span() for m in WORD.finditer(text)]
     if len(places) < WINDOW:
         return
-    labels, spans = [OUTSIDE] * len(places), pattern_spans(text)
     starts = np.array([a for a, _ in places])
-    centres = [chosen % len(places)]
-    for start, end, _ in spans:
-        first = int(np.searchsorted(starts, start, "right")) - 1
-        last = int(np.searchsorted(starts, end, "left")) - 1
-        for i in range(first, last + 1):
-            labels[i] = labels[i] or (BEGIN if i == first else INSIDE)
+    word_at = lambda character: int(np.searchsorted(starts, character, "right")) - 1
+    shapes, labels = _shapes_of(text.encode().split()), np.zeros(len(places), np.int64)
+    bare_shapes, bare_labels, centres = shapes.copy(), labels.copy(), []
+    for start, end, kind in pattern_spans(text):
+        first, last = word_at(start), word_at(end - 1)
+        labels[first : last + 1] = np.where(labels[first : last + 1], labels[first : last + 1], INSIDE)
+        labels[first] = BEGIN
+        if kind == "assign":
+            start = ASSIGN.match(text, start).start(2)
+        value = word_at(start)
+        bare_shapes[first:value] = _shapes[b"and"]
+        bare_shapes[value] = _shapes[text[start:end].encode()]
+        bare_labels[value] = BEGIN
         centres.append(first)
-    shapes = _shapes_of(text.encode().split())
-    for centre in centres:
+    traits = _traits(shapes)
+    for centre, marked, seen, truth in [(chosen % len(places), False, shapes, labels)] + [
+        (c, True, x, y) for c in centres for x, y in ((shapes, labels), (bare_shapes, bare_labels))
+    ]:
         at = min(max(0, centre - WINDOW // 2), len(places) - WINDOW)
-        yield shapes[at : at + WINDOW].tolist(), labels[at : at + WINDOW], _traits(shapes)
+        yield seen[at : at + WINDOW].tolist(), truth[at : at + WINDOW].tolist(), traits, marked
 
 
-def fit(docs: DataFrame, sample_docs: int = 10_000, sample_windows: int = 2_000) -> Model:
+def fit(docs: DataFrame, sample_docs: int = 20_000, sample_windows: int = 2_000) -> Model:
     """Train on about ``sample_docs`` documents chosen by a hash of their text, ``sample_windows`` windows at most.
 
-    Texts shorter than a window teach nothing.  Without any window the model marks nothing.
+    Up to half of the windows stand around pattern matches, and equal texts count once.  Texts shorter than a
+    window teach nothing.  Without any window the model marks nothing.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,16 +217,18 @@ def fit(docs: DataFrame, sample_docs: int = 10_000, sample_windows: int = 2_000)
             rows = [(*w, key) for text, key in texts for w in _windows(text, key & (1 << 30) - 1)]
             if rows:
                 columns = zip(*rows, strict=True)
-                kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.int64())
+                kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.bool_(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["shapes", "labels", "traits", "key"]
+                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["shapes", "labels", "traits", "marked", "key"]
                 )
 
     share = min(1.0, sample_docs / max(1, docs.count()))
     key = F.xxhash64("text")
     sample = docs.where(F.col("text").isNotNull() & (F.pmod(key, F.lit(1_000_000)) < int(share * 1_000_000)))
-    windows = sample.select("text", key).mapInArrow(cut, "shapes array<long>, labels array<long>, traits long, key long")
-    rows = windows.orderBy("key", "shapes").limit(sample_windows).collect()
+    fields = "shapes array<long>, labels array<long>, traits long, marked boolean, key long"
+    windows = sample.select("text", key).mapInArrow(cut, fields).distinct()
+    half = lambda marked: windows.where(F.col("marked") == marked).orderBy("key", "shapes").limit(sample_windows // 2)
+    rows = half(True).union(half(False)).collect()
     table = lambda name, width: np.array([r[name] for r in rows], np.int64).reshape(len(rows), *width)
     return train(table("shapes", (WINDOW,)), table("labels", (WINDOW,)), table("traits", ()))
 

@@ -83,3 +83,39 @@ def test_secrets_by_pattern_and_by_model(corpus, odd_rows):
     assert found == [("assign", 2, 20), ("access", 35, 55), ("hex", 56, 88)] and re.match("token", text[2:])
     assert len(spans) == len(odd_rows) + 1
     assert secrets.find_secrets("nothing here", secrets.fit(corpus([]))) == []
+
+
+def test_the_model_finds_secrets_that_no_pattern_knows(corpus):
+    # All keys and passwords here are made up for the test.
+    draw = random.Random(16)
+    plain = "the river and a stone were under green light 2024-05-11 iPhone14 COVID-19 1,234 http://a.example/x1 ab12@example.org".split()
+    prose = lambda n: " ".join(draw.choices(plain, k=n))
+    key = lambda n: "".join(draw.choices("0123456789abcdef", k=n))
+    rows = [(i, f'{prose(30)} token = "{key(40)}" {prose(30)}' if i % 3 == 0 else prose(60)) for i in range(600)]
+    model = secrets.fit(corpus(rows))
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    found = wrong = 0
+    for _ in range(100):
+        secret = draw.choice(["ghp_", "sk_live_", "", "xoxb-"]) + "".join(draw.choices(letters, k=32))
+        text = f"{prose(20)} {secret} {prose(20)}"
+        spans = [text[a:b] for a, b, _ in secrets.find_secrets(text, model)]
+        found += secret in spans
+        wrong += len([x for x in spans if x != secret])
+    assert found >= 80 and wrong <= 5, (found, wrong)  # a key of letters only looks unlike all it has learned
+
+
+def test_pattern_spans_equal_a_plain_search(spark):
+    # Made-up assignments and keys, cut at random places.
+    draw = random.Random(12)
+    parts = ["password", "PassWd", "api_key", "apikey", "token", "secret", "=", ":", " ", '"', "'", "abcdefgh", "A1b2", "AKIA", "ABCD1234", "0123abcd" * 4, "é", "\n", "x"]
+    kinds = {
+        "assign": (r"""(?:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 8),
+        "access": (r"(AKIA[A-Z0-9]+)", 0, 16),
+        "hex": (r"([0-9a-f]+)", 0, 32),
+    }
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        wanted = []
+        for kind, (pattern, flags, least) in kinds.items():
+            wanted += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text, flags) if len(m[1]) >= least]
+        assert secrets.pattern_spans(text) == sorted(wanted, key=lambda s: (s[0], list(kinds).index(s[2])))
