@@ -1,8 +1,9 @@
 """Allow and block rules for URLs, matched by hashed host and path expressions.
 
-A rule names a host, with all its subdomains, and the start of a path.  Each URL is expanded into
-host-suffix plus path-prefix expressions; short hash prefixes of both sides meet in an equi-join,
-and full digests confirm the match, so the rule list may be as large as it needs to be.
+A rule names a host, with all its subdomains, and the start of a path.  Each URL is expanded into its host
+suffixes, and those that have rules into path prefixes of the lengths that these rules have.  Short hash prefixes
+of both sides meet in an equi-join, and full digests confirm the match.  So the rule list may be as large as it
+needs to be: a URL only meets the rules of its own hosts.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ def with_host_and_path(urls: DataFrame, url: str = "url") -> DataFrame:
     return urls.withColumns({"host": F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "path": path})
 
 
-def _digest(expression: Column) -> dict[str, Column]:
+def _digest(expression: Column | str, name: str) -> list[Column]:
+    """A short hash prefix to join on, and the full digest to confirm a match."""
     full = F.sha2(expression, 256)
-    return {"short": F.substring(full, 1, 8), "digest": full}
+    return [F.substring(full, 1, 8).alias(f"{name}_short"), full.alias(f"{name}_digest")]
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -39,43 +41,32 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow") -> Dat
     path are ignored, repeated URLs are each judged, and an empty rule list decides nothing.
     """
     rules = rules.where("host IS NOT NULL AND path IS NOT NULL").select("host", "path", "verdict")
-    # Distinct label counts of hosts and lengths of paths: bounded by what a URL can hold.
-    shapes = rules.agg(
-        F.sort_array(F.collect_set(F.size(F.split("host", "\\.")))).alias("labels"),
-        F.sort_array(F.collect_set(F.length("path"))).alias("lengths"),
-    ).first()
-    if not shapes.labels:
-        return urls.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    hosts = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in shapes.labels)))
-    paths = F.array_distinct(F.array(*(F.substring("path", 1, n) for n in shapes.lengths)))
-    expressions = (
+    sites = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths")).select("lengths", *_digest("host", "site"))
+    labels = F.sequence(F.lit(1), F.size(F.split("host", "\\.")))
+    suffixes = (
         urls.select("host", "path")
         .distinct()
-        .select("host", "path", F.explode(hosts).alias("suffix"), paths.alias("prefixes"))
-        .select("host", "path", F.explode(F.transform("prefixes", lambda p: F.concat("suffix", p))).alias("expression"))
-        .withColumns(_digest(F.col("expression")))
+        .select("host", "path", F.explode(F.transform(labels, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))).alias("suffix"))
+        .select("*", *_digest("suffix", "own"))
+        .join(sites, (F.col("own_short") == F.col("site_short")) & (F.col("own_digest") == F.col("site_digest")))
     )
+    fitting = F.filter("lengths", lambda n: n <= F.length("path"))
+    prefixes = F.transform(fitting, lambda n: F.concat("suffix", F.substring("path", F.lit(1), n)))
+    expressions = suffixes.select("host", "path", F.explode(prefixes).alias("expression")).select("host", "path", *_digest("expression", "own"))
     blocks = (F.col("verdict") != "allow").cast("int")
     listed = rules.select(
         F.struct(
             (F.length("host") + F.length("path")).alias("size"), F.length("host").alias("host_size"),
             blocks.alias("blocks"), F.concat("host", "path").alias("rule"), "verdict",
         ).alias("match"),
-        *(c.alias(f"rule_{name}") for name, c in _digest(F.concat("host", "path")).items()),
+        *_digest(F.concat("host", "path"), "rule"),
     )
     best = (
-        expressions.join(listed, F.col("short") == F.col("rule_short"))
-        .where(F.col("digest") == F.col("rule_digest"))
+        expressions.join(listed, (F.col("own_short") == F.col("rule_short")) & (F.col("own_digest") == F.col("rule_digest")))
         .groupBy("host", "path")
         .agg(F.max("match").alias("match"))
+        .select("host", "path", "match.rule", "match.verdict")
     )
-    kept = [c for c in urls.columns if c not in ("rule", "verdict", "match")]
-    return (
-        urls.select(kept)
-        .join(best, ["host", "path"], "left")
-        .select(
-            *kept,
-            F.col("match.rule").alias("rule"),
-            F.coalesce("match.verdict", F.lit(default)).alias("verdict"),
-        )
-    )
+    kept = [c for c in urls.columns if c not in ("rule", "verdict")]
+    judged = urls.select(kept).join(best, ["host", "path"], "left")
+    return judged.select(*kept, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

@@ -37,6 +37,23 @@ def test_longest_fitting_url_rule_decides(spark):
     assert {r.verdict for r in nothing.collect()} == {"allow"}
 
 
+def test_url_rules_equal_trying_every_rule(spark):
+    draw = random.Random(10)
+    hosts, paths = ["a.com", "b.a.com", "com", "xa.com", "c.b.a.com", "a", ""], ["/", "/x", "/x/", "/x/y", "", "/z" * 400]
+    rules = list({(h, p): (h, p, draw.choice(["allow", "block"])) for h in hosts for p in paths if draw.random() < 0.5}.values())
+    urls = [(i, f"http://{draw.choice(hosts)}{draw.choice(paths)}{draw.choice(['', 'y', '/q', 'z' * 5000])}", "mine") for i in range(200)]
+    pages = url_rules.with_host_and_path(spark.createDataFrame(urls, "page_id BIGINT, url STRING, match STRING"))
+    table = spark.createDataFrame(rules, url_rules.RULE_SCHEMA)
+    rows = url_rules.judge_urls(pages, table).collect()
+    assert len(rows) == len(urls) and url_rules.judge_urls(pages.limit(0), table).count() == 0
+    for r in rows:
+        fits = [
+            (len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules if (r.host == h or r.host.endswith(f".{h}") and h) and r.path.startswith(p)
+        ]
+        best = max(fits, default=(0, 0, 0, None, "allow"))
+        assert (r.rule, r.verdict, r.match) == (best[3], best[4], "mine"), r.url[:60]
+
+
 def test_lattice_sums_all_segmentations():
     processor = lattice_lm._processor(PIECES)
     draw = random.Random(1)
