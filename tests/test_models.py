@@ -85,16 +85,24 @@ def test_item_similarity_top_k_matches_brute_force(spark, rows):
         assert r.similarity == pytest.approx(s, abs=1e-12)
 
 
-SPARSE = {"dense": False, "tile_cells": 4, "flush_entries": 5}
+@pytest.fixture(params=[10_000, 7], ids=["large batches", "small batches"])
+def batches(spark, request):
+    """Small batches cut through the ratings of a user and through tiles."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, request.param)
+    yield
+    spark.conf.set(key, before)
 
 
-@pytest.mark.parametrize("blocks,chunks,extra", [(1, 1, {}), (3, 1, {}), (4, 3, {}), (3, 2, SPARSE), (1, 1, SPARSE)])
-def test_item_similarities_same_for_every_tile_layout(spark, blocks, chunks, extra):
+@pytest.mark.parametrize("blocks,chunks", [(1, 1), (3, 1), (4, 3)])
+def test_item_similarities_same_for_every_tile_layout(spark, batches, monkeypatch, blocks, chunks):
+    monkeypatch.setattr(similarity, "MAX_TASKS", 4)  # so tasks work on several tiles
     # a user who rated every item, so one user's pairs span every tile of its chunk
     rows = make_ratings(seed=11) + [(950, i, float(1 + i % 5)) for i in range(25)]
     sims, _, _ = brute_similarities(rows)
     z_rows = similarity.deviation_rows(ratings_df(spark, rows))
-    layout = similarity.TileLayout(blocks, chunks, **extra)
+    layout = similarity.TileLayout(blocks, chunks)
     got = {(r.item_id, r.neighbor_id): (r.similarity, r.n_common)
            for r in similarity.item_similarities(z_rows, layout).collect()}
     assert set(got) == set(sims)
@@ -103,14 +111,14 @@ def test_item_similarities_same_for_every_tile_layout(spark, blocks, chunks, ext
         assert got[key][0] == pytest.approx(s, abs=1e-12)
 
 
-@pytest.mark.parametrize("blocks,chunks,extra", [(1, 1, {}), (3, 1, {}), (5, 1, {}), (4, 3, {}), (2, 1, SPARSE)])
-def test_top_neighbours_same_for_every_tile_layout(spark, blocks, chunks, extra):
+@pytest.mark.parametrize("blocks,chunks", [(1, 1), (3, 1), (5, 1), (4, 3)])
+def test_top_neighbours_same_for_every_tile_layout(spark, batches, blocks, chunks):
     rows = make_ratings(seed=5, users=60, items=30) + [(950, i, float(1 + i % 5)) for i in range(30)]
     # repeated ratings make exact similarity ties, which go to the smaller neighbour id
     rows += [(960, 7, 5.0), (960, 8, 5.0), (960, 9, 1.0), (961, 7, 5.0), (961, 8, 5.0), (961, 9, 1.0)]
     sims, _, _ = brute_similarities(rows)
     z_rows = similarity.deviation_rows(ratings_df(spark, rows))
-    layout = similarity.TileLayout(blocks, chunks, **extra)
+    layout = similarity.TileLayout(blocks, chunks)
     got = similarity.top_neighbours(similarity.item_similarities(z_rows, layout, keep=3), 3).collect()
     expected = {}
     for i in {a for a, _ in sims}:
@@ -126,19 +134,13 @@ def test_top_neighbours_same_for_every_tile_layout(spark, blocks, chunks, extra)
 
 def test_tile_layout_respects_bounds():
     small = similarity.tile_layout(n_rows=1000, n_items=50, hottest_item_rows=100, parallelism=8)
-    assert small.chunks == 1 and small.dense and small.tiles_per_chunk >= 16
-    # a catalogue too large for dense tiles: blocks stay capped, chunks split the rows
-    big = similarity.tile_layout(n_rows=10**9, n_items=200_000, hottest_item_rows=10**8, parallelism=8,
-                                 tile_rows=10**6, tile_cells=1 << 20)
-    assert big.blocks <= similarity.MAX_BLOCKS and not big.dense
-    assert 2 * (10**9 / big.blocks + 10**8) / big.chunks <= 10**6
-    # a catalogue that fits dense tiles within the block cap
-    mid = similarity.tile_layout(n_rows=10**6, n_items=5000, hottest_item_rows=10**4, parallelism=8,
-                                 tile_cells=1 << 20)
-    assert mid.dense and (1.25 * 5000 / mid.blocks) ** 2 <= 1 << 20
-    # many cores: parallelism comes from user chunks once blocks are capped
-    wide = similarity.tile_layout(n_rows=10**6, n_items=100, hottest_item_rows=10, parallelism=4000)
-    assert wide.blocks == similarity.MAX_BLOCKS and wide.tiles >= 8000
+    assert small.chunks == 1 and small.tiles >= 16
+    # a large catalogue: blocks keep their size, and one chunk of users is enough
+    wide = similarity.tile_layout(n_rows=10**9, n_items=200_000, hottest_item_rows=10**6, parallelism=8)
+    assert 200_000 / wide.blocks <= similarity.BLOCK_ITEMS and wide.chunks == 1
+    # many ratings of few items: chunks bound what one task reads
+    long = similarity.tile_layout(n_rows=10**11, n_items=5000, hottest_item_rows=10**9, parallelism=8)
+    assert 2 * (10**11 / long.blocks + 10**9) / long.chunks <= similarity.TILE_ROWS
 
 
 def test_knn_predictions_match_brute_force(spark, rows):
