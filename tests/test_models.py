@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rating_tables import ratings_df
-from ratewise.operators import baseline, biases, crossval, evaluation, recommend, similarity, splits
+from ratewise.operators import baseline, biases, crossval, evaluation, recommend, similarity, sparse_similarity, splits
 from ratewise.sources import rating_sheets as rs
 
 
@@ -132,6 +132,27 @@ def test_top_neighbours_same_for_every_tile_layout(spark, batches, blocks, chunk
         assert r.similarity == pytest.approx(s, abs=1e-12)
 
 
+@pytest.mark.parametrize("hot_rows,pair_batch", [(500_000, 2_000_000), (50, 50)])
+def test_large_catalogue_passes_on_only_nearest_items(spark, batches, monkeypatch, hot_rows, pair_batch):
+    monkeypatch.setattr(sparse_similarity, "HOT_ITEM_ROWS", hot_rows)
+    monkeypatch.setattr(sparse_similarity, "PAIR_BATCH", pair_batch)
+    monkeypatch.setattr(similarity, "measure_layout", lambda z_rows: similarity.TileLayout(20, 1))
+    rows = make_ratings(seed=5, users=60, items=30) + [(950, i, float(1 + i % 5)) for i in range(30)]
+    sims, _, _ = brute_similarities(rows)
+    found = similarity.item_similarities(similarity.deviation_rows(ratings_df(spark, rows)), keep=3).collect()
+    got = {(r.item_id, r.neighbor_id): (r.similarity, r.n_common) for r in found}
+    assert len(got) == len(found)
+    per_item = pd.Series([i for i, _ in got]).value_counts()
+    for i in {a for a, _ in sims}:
+        best = sorted((s for (a, _), (s, _) in sims.items() if a == i), reverse=True)
+        bound = best[min(3, len(best)) - 1]
+        wanted = {key for key, (s, _) in sims.items() if key[0] == i and s >= bound - 1e-9}
+        assert wanted <= set(got)
+        assert i == 0 or per_item[i] == len(wanted)  # item 0 has the most ratings
+    for key, (s, n) in got.items():
+        assert sims[key][1] == n and sims[key][0] == pytest.approx(s, abs=1e-12)
+
+
 def test_tile_layout_respects_bounds():
     small = similarity.tile_layout(n_rows=1000, n_items=50, hottest_item_rows=100, parallelism=8)
     assert small.chunks == 1 and small.tiles >= 16
