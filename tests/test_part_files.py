@@ -7,7 +7,8 @@ import os
 import pytest
 
 from ratewise.plans import jobs, streams
-from ratewise.streaming.sources import RATINGS_SCHEMA
+from ratewise.streaming.jobs import rating_bursts, result_rating_bursts
+from ratewise.streaming.sources import RATINGS_SCHEMA, rating_stream
 
 LINES = "line_id BIGINT, file STRING, line STRING"
 
@@ -126,3 +127,13 @@ def test_late_events_extend_and_join_bursts(spark, scratch, monkeypatch):
     minutes = lambda t: (t - start.replace(tzinfo=None)).total_seconds() / 60
     got = sorted((r.user_id, minutes(r.burst_start), minutes(r.burst_end), r.n_events, r.n_items) for r in bursts.collect())
     assert got == [(1, 0.0, 91.0, 7, 2), (1, 500.0, 530.0, 2, 2)]
+
+
+def test_bursts_keep_no_events_in_memory(spark, scratch):
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
+    rows = [(1, item, 3.0, start + dt.timedelta(minutes=item), start, "web") for item in range(3)]
+    spark.createDataFrame(rows, RATINGS_SCHEMA).write.parquet(f"{scratch}/ratings.parquet")
+    query = rating_bursts(rating_stream(spark, f"{scratch}/ratings.parquet"), f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert result_rating_bursts(spark, f"{scratch}/out").select("n_events").collect() == [(3,)]
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
