@@ -93,16 +93,11 @@ def write_rating_files(ratings: DataFrame, out_dir: str) -> DataFrame:
     Lines are in order of user and item.  Each file becomes a folder ``{out_dir}/file=<name>`` of parts whose names
     sort in line order, so no task writes, sorts or counts a whole file.  Returns ``file, line_no, line``.
     """
-    placed = splits.positions(rl.format_ratings(ratings), "file", ["user_id", "item_id"])
-    lines = placed.select("file", F.col("_pos").alias("line_no"), "line")
-    (
-        lines.repartitionByRange("file", "line_no")
-        .sortWithinPartitions("file", "line_no")
-        .select("file", "line")
-        .write.partitionBy("file")
-        .text(out_dir)
-    )
-    return lines
+    placed = splits.positions(ratings, "file", ["user_id", "item_id"], few_groups=True)
+    # Lines are made where they are written, since they are longer than the values that they are made of.
+    in_order = placed.repartitionByRange("file", "_pos").sortWithinPartitions("file", "_pos")
+    rl.format_ratings(in_order).select("file", "line").write.partitionBy("file").text(out_dir)
+    return rl.format_ratings(placed).select("file", F.col("_pos").alias("line_no"), "line")
 
 
 def repair_sheets(spark: SparkSession, sheets: DataFrame, catalogue: DataFrame, out_dir: str) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import genres
+from ratewise.operators import genres, splits
 from ratewise.plans import event_log
 from ratewise.sources import rating_lines as rl
 from ratewise.sources import rating_sheets as rs
@@ -99,3 +99,11 @@ def test_a_cleared_rating_ends_its_period(spark):
     events = events.select("user_id", "item_id", "rating", F.to_timestamp("a").alias("rated_at"), F.to_timestamp("b").alias("received_at"))
     got = [(r.rating, r.valid_from.day, r.valid_to and r.valid_to.day) for r in rating_periods(events).orderBy("valid_from").collect()]
     assert got == [(4.0, 1, 3), (4.0, 5, 7), (4.0, 7, None)]
+
+
+def test_rows_stay_in_place_when_numbered_in_few_groups(spark):
+    rows = spark.range(20).select((F.col("id") % 2).alias("g"), "id")
+    numbered = splits.positions(rows, "g", ["id"], few_groups=True)
+    assert sorted((r.g, r.id, r._pos) for r in numbered.collect()) == sorted((i % 2, i, i // 2 + 1) for i in range(20))
+    hints = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in hints
