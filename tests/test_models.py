@@ -300,3 +300,8 @@ def test_item_cold_start_report_rules_differ_only_on_unseen_items(spark):
     rule_neutral = [3.0, g]
     assert got[12].mae_baseline == pytest.approx((abs(3 - rule_global[0]) + abs(1 - rule_global[1])) / 2)
     assert got[12].mae_baseline_neutral == pytest.approx((abs(3 - rule_neutral[0]) + abs(1 - rule_neutral[1])) / 2)
+
+
+def test_shared_deviations_are_read_from_storage(spark, rows):
+    stored = similarity.shared_deviation_rows(ratings_df(spark, rows))
+    assert stored.inputFiles() and stored.count() == len(rows)
