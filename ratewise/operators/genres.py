@@ -35,8 +35,14 @@ def user_genre_profiles(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Deviations are normalized, so they lie in [-1, 1].  Ratings of items without genres or missing from the
     catalogue only count in the user's mean.
+
+    Ratings meet their item's genres first and their user's mean last.  So they are already dealt by user when they
+    are unfolded and summed, and no task has to sum a very popular item's genres for nearly all users.
     """
-    rows = _with_genres(baseline.normalized_deviations(ratings.select("user_id", "item_id", "rating")), catalogue)
+    ratings = ratings.select("user_id", "item_id", "rating")
+    listed = ratings.join(genre_sets(catalogue).select("item_id", "genre_set"), "item_id")
+    deviations = baseline.normalized_deviations(listed, baseline.user_table(ratings))
+    rows = deviations.select("user_id", F.explode("genre_set").alias("genre"), "deviation")
     return rows.groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("deviation").alias("mean_deviation")
     )
