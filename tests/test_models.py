@@ -53,6 +53,15 @@ def test_regularized_biases_match_loop(spark, rows):
         assert got[("item", i)] == pytest.approx(v, abs=1e-12)
 
 
+def test_biases_do_not_depend_on_the_blocks_of_users(spark, rows, monkeypatch):
+    df = ratings_df(spark, rows)
+    fitted = lambda ratings: {(r.kind, r.id): r.value for r in biases.regularized_biases(ratings, rounds=3).collect()}
+    whole = fitted(df)
+    monkeypatch.setattr(biases, "BLOCK_RATINGS", 40)
+    assert fitted(df) == pytest.approx(whole, abs=1e-12)
+    assert fitted(df.limit(0)) == {("global", None): None}
+
+
 def brute_similarities(rows):
     pdf = pd.DataFrame(rows, columns=["u", "i", "r"])
     m = pdf.groupby("u").r.mean()
