@@ -32,9 +32,12 @@ def mergeable(events: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame
 
 
 def winners(events: DataFrame) -> DataFrame:
-    """Winning event per pair, tombstones included: ``user_id, item_id, rated_at, received_at, rating``."""
+    """Winning event per pair, tombstones included: ``user_id, item_id, rated_at, received_at, rating``.
+
+    Rows are dealt by pair before they are sorted for the maximum; so a task that reads a large file only reads it.
+    """
     w = F.max(F.struct("rated_at", "received_at", "rating")).alias("_w")
-    return events.groupBy(*PAIR).agg(w).select(
+    return events.repartition(*PAIR).groupBy(*PAIR).agg(w).select(
         *PAIR, F.col("_w.rated_at").alias("rated_at"), F.col("_w.received_at").alias("received_at"),
         F.col("_w.rating").alias("rating"),
     )

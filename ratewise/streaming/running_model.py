@@ -33,13 +33,17 @@ class RunningModel:
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of rating events and update the sums that it touches."""
         self.events.write_batch(merge.winners(merge.mergeable(batch, self.lo, self.hi)), batch_id)
-        events = self.events.read_all().where(F.col("batch_id") <= batch_id)
-        touched = events.where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        own, earlier = self.events.read_until(batch_id)
+        events = own.withColumn("is_new", F.lit(True))
+        if earlier is None:  # every event is of a user of this batch
+            events = events.repartition("user_id")
+        else:
+            events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            events = events.join(own.select("user_id").distinct(), "user_id", "left_semi")
         event = F.struct("rated_at", "received_at", "rating")
         pairs = (
-            events.join(touched, "user_id", "left_semi")
-            .groupBy(*PAIR)
-            .agg(F.max(event).alias("now"), F.max(F.when(F.col("batch_id") < batch_id, event)).alias("before"))
+            events.groupBy(*PAIR)
+            .agg(F.max(event).alias("now"), F.max(F.when(~F.col("is_new"), event)).alias("before"))
             .select(*PAIR, F.col("now.rating").alias("now"), F.col("before.rating").alias("before"))
             .persist()
         )

@@ -97,6 +97,14 @@ def test_merge_in_batches_is_order_free_and_idempotent(spark, log, scratch):
     assert (1, 11) not in as_dict(merge.merged_ratings(spark, path))
 
 
+def test_merge_deals_events_out_before_it_sorts_them(log):
+    """A task that reads a large file must not sort and group all its rows as well."""
+    plan = merge.winners(merge.mergeable(log))._jdf.queryExecution().executedPlan().toString()
+    above, reading = plan.split("Exchange hashpartitioning", 1)
+    assert "Aggregate" in above
+    assert "Aggregate" not in reading and "Sort" not in reading
+
+
 def test_usable_filter(spark):
     df = spark.createDataFrame([(1.0,), (5.0,), (0.5,), (5.5,), (None,)], "rating DOUBLE")
     assert [r.rating for r in df.where(ev.usable()).collect()] == [1.0, 5.0]
