@@ -4,6 +4,7 @@ import math
 import random
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,12 +54,24 @@ def test_regularized_biases_match_loop(spark, rows):
         assert got[("item", i)] == pytest.approx(v, abs=1e-12)
 
 
+def test_a_task_sends_one_sum_per_item_for_all_its_blocks(spark, rows):
+    update = biases._user_update([10.0], biases.RESTS)
+    blocks = ratings_df(spark, rows).withColumn("fitted", F.lit(True)).repartition(6, "user_id").mapInArrow(biases._as_block(3.0, 1), biases.BLOCK_SCHEMA)
+    table = blocks.toArrow()
+    sent = update(table, pa.table({"item_id": pa.array([], pa.int64()), "b_i": pa.array([], pa.list_(pa.float64()))}))
+    assert table.num_rows > 1
+    assert sent["item_id"].to_pylist() == sorted({i for _, i, _ in rows})
+    assert sum(sent["n"].to_pylist()) == len(rows)
+
+
 def test_biases_do_not_depend_on_the_blocks_of_users(spark, rows, monkeypatch):
     df = ratings_df(spark, rows)
     fitted = lambda ratings: {(r.kind, r.id): r.value for r in biases.regularized_biases(ratings, rounds=3).collect()}
     whole = fitted(df)
     monkeypatch.setattr(biases, "BLOCK_RATINGS", 40)
     assert fitted(df) == pytest.approx(whole, abs=1e-12)
+    monkeypatch.setattr(biases, "BLOCKS_PER_TASK", 2)
+    assert fitted(df) == pytest.approx(whole, abs=1e-12)
     assert fitted(df.limit(0)) == {("global", None): None}
 
 
@@ -260,6 +273,14 @@ def test_chronological_split(spark):
     assert got[(2, 1)] == "train"
 
 
+def test_validation_rows_are_the_later_training_rows(spark):
+    df = ratings_df(spark, [(n, i, 3) for n in range(1, 30) for i in range(n)]).withColumn("rated_at", F.timestamp_seconds("item_id"))
+    once = splits.chronological_split(df).where("split = 'train'").drop("split")
+    again = {(r.user_id, r.item_id): {"test": "validation"}.get(r.split, r.split) for r in splits.chronological_split(once).collect()}
+    got = {(r.user_id, r.item_id): r.split for r in splits.chronological_split(df, validation=True).collect()}
+    assert {pair: split for pair, split in got.items() if split != "test"} == again
+
+
 def test_chronological_split_hot_user_spans_partitions(spark):
     from datetime import datetime, timedelta
 
