@@ -64,7 +64,9 @@ def evaluate_over_time(current: DataFrame) -> DataFrame:
     predictions: dict[str, Column] = {
         "global": F.col("g"), "per_user": F.col("m"), "per_item": F.coalesce("q", "g"), "baseline": baseline_score(F.col("m"), F.coalesce("d", "g")),
     }
+    # Sums of decimals don't depend on the order of the rows, which differs between runs.
+    error = lambda method: F.abs(F.col("rating") - predictions[method]).cast("decimal(18,12)")
     monthly = known.groupBy(F.trunc("day", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), *(F.avg(F.abs(F.col("rating") - predictions[m])).alias(m) for m in METHODS)
+        F.count(F.lit(1)).alias("n_ratings"), *(F.avg(error(m)).cast("double").alias(m) for m in METHODS)
     )
     return monthly.unpivot(["month", "n_ratings"], list(METHODS), "method", "mae").select("month", "method", "n_ratings", "mae")
