@@ -122,3 +122,15 @@ def test_scores_come_from_the_model_stored_for_the_same_ratings(spark, scratch,
     spark.createDataFrame([(3, 10, 5.0, at(2), at(2), "web")], SCHEMA).write.mode("append").parquet(f"{scratch}/ratings.parquet")
     with pytest.raises(TypeError):
         plans.score_with_saved_model(spark, scratch)
+
+
+def test_stored_split_reads_the_split_from_files(spark, scratch):
+    """Readers of the two parts don't shuffle the log again, and the parts are those of the split by time."""
+    rows = [(u, i, 1.0 + (u * i + k) % 5, at((u * 7 + i * 3) % 11 + k), at(k), "web") for u in range(6) for i in range(1, 3 * u + 2) for k in range(2)]
+    rows += [(2, 1, None, at(50), at(50), "web"), (3, 2, 9.0, at(50), at(50), None), rows[5]]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/ratings.parquet")
+    labelled = plans.splits.chronological_split(plans.current(spark, scratch))
+    for part, name in zip(plans._stored_split(spark, scratch), ("train", "test"), strict=True):
+        assert "Exchange" not in part._jdf.queryExecution().toString()
+        expected = labelled.where(labelled.split == name).select("user_id", "item_id", "rating")
+        assert sorted(part.collect()) == sorted(expected.collect()) != []

@@ -105,3 +105,20 @@ def test_factor_model_takes_ids_beyond_32_bits(spark):
     assert all(near[k] == pytest.approx(shifted[k], abs=1e-5) for k in near)
     mean = sum(x for *_, x in rows) / len(rows)
     assert all(shifted[u, i] == pytest.approx(mean) for u, i, _ in unseen)
+
+
+def test_factor_model_has_only_as_many_blocks_as_the_ratings_need(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+
+    blocks, fit = [], ALS.fit
+
+    def noted(als, ratings):
+        blocks.append((als.getNumUserBlocks(), als.getNumItemBlocks()))
+        return fit(als, ratings)
+
+    monkeypatch.setattr(ALS, "fit", noted)
+    rows = spark.createDataFrame([(u, i, 1.0 + (u * i) % 5) for u in range(10) for i in range(6)], "user_id long, item_id long, rating double")
+    for size in (factorization.BLOCK_RATINGS, 25):
+        monkeypatch.setattr(factorization, "BLOCK_RATINGS", size)
+        assert factorization.factorization_predictions(rows, rows).count() == 60
+    assert blocks == [(2, 2), (3, 3)]
